@@ -79,8 +79,13 @@ def block_times(blocks: DataFrame) -> DataFrame:
 
 def shape_transfers(classified: DataFrame, blocks: DataFrame) -> DataFrame:
     """Well-formed candidates as transfer rows, each with its block's UTC time."""
+    return attach_block_time(classified, block_times(blocks))
+
+
+def attach_block_time(classified: DataFrame, times: DataFrame) -> DataFrame:
+    """Well-formed candidates as transfer rows, timed from a (network, block_number, block_time) table."""
     good = classified.where(F.col("reason").isNull())
-    timed = good.join(block_times(blocks), on=["network", "block_number"], how="left")
+    timed = good.join(times, on=["network", "block_number"], how="left")
     return timed.select(
         "network",
         series_id("block_number", "log_index").alias("id"),

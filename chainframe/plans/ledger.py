@@ -14,7 +14,7 @@ from chainframe.operators import blocks as bk
 from chainframe.operators import transfers as tr
 from chainframe.plans.transfers import deltas_of, registry_of, run_transfer_index, transfers_of
 from chainframe.session import work_dir
-from chainframe.sources.store import VersionedTable, write_table
+from chainframe.sources.store import VersionedTable, path_exists, write_table
 from chainframe.sources.tables import ChainTables
 
 # Instant of the point-in-time balance report when none is given: mid-month of the covered period.
@@ -36,7 +36,7 @@ def run_composed_balances(spark: SparkSession, transfer_path: str, token_path: s
     paths = {n: os.path.join(out, n) for n in ("token", "transfer_record", "wallet_balance")}
     write_table(balances.mirror_tokens(upstream_tokens), paths["token"])
     records = tr.transfer_records(upstream_transfers)
-    if os.path.exists(paths["transfer_record"]):
+    if path_exists(spark, paths["transfer_record"]):
         stored = spark.read.parquet(paths["transfer_record"]).select("network", "id")
         records = records.join(stored, on=["network", "id"], how="left_anti")
     records.write.mode("append").parquet(paths["transfer_record"])

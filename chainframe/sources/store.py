@@ -4,20 +4,37 @@ Parquet has no MERGE, so keyed tables are stored as versions: each write
 goes to its own folder ``v=<version>`` and readers keep the newest row per
 key.  A version folder counts only once its ``_SUCCESS`` marker exists (the
 Parquet committer writes it last), and rewriting the same version replaces
-it, so replaying a batch is harmless.
+it, so replaying a batch is harmless.  A snapshot ``s=<version>`` holds the
+whole table as of that version, so readers never open more than the versions
+written since the last snapshot.
+
+Paths go through Hadoop's FileSystem API, so the same code works on a local
+disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS")) or (
-        os.path.isdir(path) and any(n.startswith("v=") for n in os.listdir(path)))
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
@@ -36,7 +53,7 @@ def append_immutable(spark: SparkSession, df: DataFrame, path: str, key: list[st
     dupes = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
     if dupes:
         raise ValueError(f"key {key} repeats in the rows to append: {dupes[0]}")
-    if os.path.exists(path):
+    if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*key)
         new = df.join(stored, on=key, how="left_anti")
     else:
@@ -53,38 +70,89 @@ def upsert_entities(current: DataFrame, updates: DataFrame, key: list[str], orde
 
 
 class VersionedTable:
-    """A keyed table stored as numbered versions; the newest version of a key wins."""
+    """A keyed table stored as numbered versions; the newest version of a key wins.
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+    With ``append_only`` every key is written once (callers anti-join new rows
+    against the stored keys), so reads need no newest-per-key step.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], append_only: bool = False,
+                 partition_by: list[str] | None = None, snapshot_every: int = 16):
         self.spark, self.path, self.key = spark, path, key
+        self.append_only = append_only
+        self.partition_by = partition_by or []
+        self.snapshot_every = snapshot_every
 
     def version_path(self, version: int) -> str:
-        return os.path.join(self.path, f"v={version:012d}")
+        return f"{self.path}/v={version:012d}"
 
-    def committed_versions(self) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
+    def snapshot_path(self, version: int) -> str:
+        return f"{self.path}/s={version:012d}"
+
+    def _committed(self, prefix: str) -> list[int]:
         out = []
-        for name in os.listdir(self.path):
-            if name.startswith("v=") and os.path.exists(os.path.join(self.path, name, "_SUCCESS")):
-                out.append(int(name[2:]))
+        for name in list_children(self.spark, self.path):
+            if name.startswith(prefix) and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                out.append(int(name[len(prefix):]))
         return sorted(out)
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+    def _has_data(self, path: str) -> bool:
+        """An empty write leaves only markers; such a version holds no rows to read."""
+        return any(not n.startswith(("_", ".")) for n in list_children(self.spark, path))
+
+    def committed_versions(self) -> list[int]:
+        return self._committed("v=")
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        """Store ``df`` as ``version`` (replacing it) and return the stored rows, columns in ``df``'s order."""
+        write_table(df, self.version_path(version), self.partition_by)
+        if self.snapshot_every and version > 0 and version % self.snapshot_every == 0:
+            self.snapshot(version)
+        return self.read_version(version, df.schema)
+
+    def read_version(self, version: int, schema) -> DataFrame:
+        """The rows stored as exactly ``version``, with ``schema``'s columns (empty when none)."""
+        path = self.version_path(version)
+        if not self._has_data(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path).select(*schema.fieldNames())
+
+    def snapshot(self, version: int) -> None:
+        """Store the whole table as of ``version`` so later reads skip older versions."""
+        rows = self.read(before=version + 1)
+        if rows is not None:
+            write_table(rows, self.snapshot_path(version), self.partition_by)
 
     def versions(self, before: int | None = None) -> DataFrame | None:
-        """All stored rows of committed versions below ``before``, with their version ``v``."""
-        picked = [v for v in self.committed_versions() if before is None or v < before]
-        if not picked:
+        """Stored rows since the newest usable snapshot, with their version ``v``."""
+        snaps = [s for s in self._committed("s=") if before is None or s < before]
+        base = snaps[-1] if snaps else -1
+        picked = [v for v in self.committed_versions() if base < v and (before is None or v < before)
+                  and self._has_data(self.version_path(v))]
+        parts = []
+        if base >= 0 and self._has_data(self.snapshot_path(base)):
+            parts.append(self.spark.read.parquet(self.snapshot_path(base)).withColumn("v", F.lit(base)))
+        if picked:
+            paths = [self.version_path(v) for v in picked]
+            parts.append(self.spark.read.option("basePath", self.path).parquet(*paths)
+                         .withColumn("v", F.col("v").cast("int")))
+        if not parts:
             return None
-        paths = [self.version_path(v) for v in picked]
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest row of every key over committed versions below ``before``."""
         rows = self.versions(before)
         if rows is None:
             return None
+        if self.append_only:
+            return rows.drop("v")
         w = Window.partitionBy(*self.key).orderBy(F.desc("v"))
         return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "v")
+
+    def read_or_empty(self, schema, before: int | None = None) -> DataFrame:
+        rows = self.read(before)
+        return rows if rows is not None else self.spark.createDataFrame([], schema)

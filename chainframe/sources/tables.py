@@ -7,7 +7,6 @@ runs and a drifted file fails loudly instead of changing types.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from chainframe.schemas import TABLES, TRANSFER_SIGNATURE
 
 
 def table_path(root: str, name: str) -> str:
-    return os.path.join(root, f"{name}.parquet")
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,20 +24,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one raw table as a file stream, in file arrival order.
+def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a Parquet file or a folder of arriving Parquet files as a stream, oldest file first.
 
-    A table stored as a single file is matched through a one-file glob so the
-    file source can track it like a folder of arriving parts.
+    A single file is matched through a one-file glob so the file source can
+    track it like a folder of arriving parts.
     """
-    path = table_path(root, name)
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    head, tail = os.path.split(path)
-    return reader.option("basePath", head).parquet(os.path.join(head, tail[:-1] + f"[{tail[-1]}]"))
+    head, tail = path.rstrip("/").rsplit("/", 1)
+    return reader.option("basePath", head).parquet(f"{head}/{tail[:-1]}[{tail[-1]}]")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one raw table as a file stream, in file arrival order."""
+    return stream_source(spark, table_path(root, name), TABLES[name], max_files_per_trigger)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
 def scan_blocks(spark: SparkSession, path: str, start_block: int = 0) -> DataFrame:
