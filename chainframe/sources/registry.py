@@ -23,11 +23,11 @@ def parse_config_lines(config: DataFrame) -> DataFrame:
     parsed = lines.select(
         "network", "line_no", "line",
         F.size(fields).alias("_n"),
-        fields.getItem(0).alias("name"),
-        fields.getItem(1).alias("_address"),
-        fields.getItem(2).alias("_start"),
-        fields.getItem(3).alias("symbol"),
-        fields.getItem(4).alias("_decimals"),
+        F.get(fields, 0).alias("name"),
+        F.get(fields, 1).alias("_address"),
+        F.get(fields, 2).alias("_start"),
+        F.get(fields, 3).alias("symbol"),
+        F.get(fields, 4).alias("_decimals"),
     )
     start = F.when(F.col("_start").rlike(_UNSIGNED), F.expr("try_cast(_start AS BIGINT)"))
     decimals = F.when(F.col("_decimals").rlike(_UNSIGNED), F.expr("try_cast(_decimals AS INT)"))
