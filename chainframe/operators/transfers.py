@@ -34,6 +34,17 @@ def unique_logs(logs: DataFrame) -> DataFrame:
     return logs.dropDuplicates(LOG_KEY)
 
 
+def unique_logs_by_block(logs: DataFrame) -> DataFrame:
+    """Copies collapsed after one shuffle on (network, block_number).
+
+    That partitioning also satisfies the join with the block table on
+    (network, block_number), so the logs cross the network once for both
+    steps.  A block holds at most a few thousand logs, so no partition can
+    grow hot from it.
+    """
+    return logs.repartition("network", "block_number").dropDuplicates(LOG_KEY)
+
+
 def transfer_topic_logs(logs: DataFrame, topic: bytes) -> DataFrame:
     """Logs whose topic0 is the Transfer topic (a literal, pushed to the scan)."""
     return logs.where(F.col("topic0") == lit_bytes(topic))
@@ -101,7 +112,7 @@ def attach_block_time(classified: DataFrame, times: DataFrame) -> DataFrame:
 
 def tracked_candidates(logs: DataFrame, registry: DataFrame, topic: bytes) -> DataFrame:
     """Classified Transfer-topic logs of configured tokens, copies collapsed."""
-    return classify_candidates(unique_logs(route_logs(transfer_topic_logs(logs, topic), registry)))
+    return classify_candidates(unique_logs_by_block(route_logs(transfer_topic_logs(logs, topic), registry)))
 
 
 def transfers(logs: DataFrame, blocks: DataFrame, registry: DataFrame, topic: bytes) -> DataFrame:
