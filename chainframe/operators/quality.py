@@ -241,24 +241,33 @@ def block_feed_quality(blocks: DataFrame) -> DataFrame:
 
 
 def log_feed_quality(logs: DataFrame, blocks: DataFrame, topic: bytes) -> DataFrame:
-    """Per network: repeats, Transfer-topic logs, malformed ones, anonymous logs, missing or mismatched blocks."""
-    per_log = logs.groupBy("network", "block_number", "log_index").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first("block_hash").alias("block_hash"), F.first("topic0", ignorenulls=True).alias("topic0"),
-        F.first("topic1", ignorenulls=True).alias("topic1"), F.first("topic2", ignorenulls=True).alias("topic2"),
-        F.first("topic3", ignorenulls=True).alias("topic3"), F.first("data").alias("data"))
+    """Per network: repeats, Transfer-topic logs, malformed ones, anonymous logs, missing or mismatched blocks.
+
+    Copies of a log are identical, so each row's flags are computed before the
+    shuffle and only the key, the block hash and three booleans travel, never
+    the topics or the (possibly large) data payload.
+    """
+    is_transfer = F.coalesce(F.col("topic0") == F.lit(bytearray(topic)), F.lit(False))
+    flags = logs.select(
+        "network", "block_number", "log_index", "block_hash",
+        is_transfer.alias("_transfer"),
+        (is_transfer & transfer_defect().isNotNull()).alias("_malformed"),
+        F.col("topic0").isNull().alias("_anonymous"))
+    per_log = flags.groupBy("network", "block_number", "log_index").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("block_hash").alias("block_hash"),
+        F.bool_or("_transfer").alias("_transfer"), F.bool_or("_malformed").alias("_malformed"),
+        F.bool_or("_anonymous").alias("_anonymous"))
     block_hashes = (blocks.select("network", F.col("number").alias("block_number"), F.col("hash").alias("_bh"))
                     .dropDuplicates(["network", "block_number"]).withColumn("_present", F.lit(True)))
     joined = per_log.join(block_hashes, on=["network", "block_number"], how="left")
-    is_transfer = F.coalesce(F.col("topic0") == F.lit(bytearray(topic)), F.lit(False))
     present = F.col("_present").isNotNull()
     return joined.groupBy("network").agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("logs"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        F.count_if(is_transfer).alias("transfer_topic"),
-        F.count_if(is_transfer & transfer_defect().isNotNull()).alias("malformed"),
-        F.count_if(F.col("topic0").isNull()).alias("anonymous"),
+        F.count_if("_transfer").alias("transfer_topic"),
+        F.count_if("_malformed").alias("malformed"),
+        F.count_if("_anonymous").alias("anonymous"),
         F.count_if(~present).alias("missing_block"),
         F.count_if(present & ~F.col("block_hash").eqNullSafe(F.col("_bh"))).alias("hash_mismatch"))
 

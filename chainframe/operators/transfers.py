@@ -187,9 +187,12 @@ def transfer_record_collisions(transfers_df: DataFrame) -> DataFrame:
 
 
 def well_formed_transfer_logs(logs: DataFrame, topic: bytes) -> DataFrame:
-    """Every decodable Transfer-topic log of any contract, copies collapsed."""
-    return (unique_logs(transfer_topic_logs(logs, topic))
-            .where(transfer_defect().isNull()))
+    """Every decodable Transfer-topic log of any contract, copies collapsed.
+
+    Copies are identical rows, so the defect test runs before copy removal:
+    malformed logs, whose payloads can be large, never enter the shuffle.
+    """
+    return unique_logs(transfer_topic_logs(logs, topic).where(transfer_defect().isNull()))
 
 
 def decode_transfer_logs(logs: DataFrame, topic: bytes) -> DataFrame:
@@ -206,9 +209,10 @@ def decode_transfer_logs(logs: DataFrame, topic: bytes) -> DataFrame:
 def malformed_transfer_logs(logs: DataFrame, topic: bytes) -> DataFrame:
     """Transfer-topic logs that cannot be decoded, with the first failing test."""
     reason = transfer_defect()
-    return (unique_logs(transfer_topic_logs(logs, topic))
-            .select("network", "block_number", "log_index", "address", "tx_hash", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    flagged = (transfer_topic_logs(logs, topic)
+               .select("network", "block_number", "log_index", "address", "tx_hash", reason.alias("reason"))
+               .where(F.col("reason").isNotNull()))
+    return unique_logs(flagged)
 
 
 def wide_token_totals(logs: DataFrame, topic: bytes) -> DataFrame:
