@@ -4,7 +4,8 @@ Parquet has no MERGE, so keyed tables are stored as versions: each write
 goes to its own folder ``v=<version>`` and readers keep the newest row per
 key.  A version folder counts only once its ``_SUCCESS`` marker exists (the
 Parquet committer writes it last), and rewriting the same version replaces
-it, so replaying a batch is harmless.  A snapshot ``s=<version>`` holds the
+it, so replaying a batch is harmless; a version folder is only ever written
+by the table's own job.  Plain table writes refuse an existing path.  A snapshot ``s=<version>`` holds the
 whole table as of that version, so readers never open more than the versions
 written since the last snapshot.
 
@@ -37,7 +38,8 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet; by default refuse a path that already exists rather than replace it."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -105,7 +107,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Store ``df`` as ``version`` (replacing it) and return the stored rows, columns in ``df``'s order."""
-        write_table(df, self.version_path(version), self.partition_by)
+        write_table(df, self.version_path(version), self.partition_by, mode="overwrite")
         if self.snapshot_every and version > 0 and version % self.snapshot_every == 0:
             self.snapshot(version)
         return self.read_version(version, df.schema)
@@ -121,7 +123,7 @@ class VersionedTable:
         """Store the whole table as of ``version`` so later reads skip older versions."""
         rows = self.read(before=version + 1)
         if rows is not None:
-            write_table(rows, self.snapshot_path(version), self.partition_by)
+            write_table(rows, self.snapshot_path(version), self.partition_by, mode="overwrite")
 
     def versions(self, before: int | None = None) -> DataFrame | None:
         """Stored rows since the newest usable snapshot, with their version ``v``."""

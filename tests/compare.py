@@ -62,5 +62,5 @@ def diff_rows(got: list[tuple], want: list[tuple], limit: int = 5) -> str:
         return ""
     extra = list((g - w).elements())[:limit]
     missing = list((w - g).elements())[:limit]
-    return (f"spark {len(got)} rows, reference {len(want)} rows\n"
-            f"only in spark: {extra}\nonly in reference: {missing}")
+    return (f"spark {len(got)} rows, duckdb {len(want)} rows\n"
+            f"only in spark: {extra}\nonly in duckdb: {missing}")
