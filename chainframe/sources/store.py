@@ -5,9 +5,9 @@ goes to its own folder ``v=<version>`` and readers keep the newest row per
 key.  A version folder counts only once its ``_SUCCESS`` marker exists (the
 Parquet committer writes it last), and rewriting the same version replaces
 it, so replaying a batch is harmless; a version folder is only ever written
-by the table's own job.  Plain table writes refuse an existing path.  A snapshot ``s=<version>`` holds the
-whole table as of that version, so readers never open more than the versions
-written since the last snapshot.
+by the table's own job.  Plain table writes refuse an existing path.  A
+snapshot ``s=<version>`` holds the whole table as of that version, so readers
+never open more than the versions written since the last snapshot.
 
 Paths go through Hadoop's FileSystem API, so the same code works on a local
 disk, HDFS or an object store.
