@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from chainframe.operators import blocks as bk
 from chainframe.operators import quality
 from chainframe.sources.store import VersionedTable
-from chainframe.streaming.buckets import advance_heads, closing_rows, continue_cumulative, merge_state, partial_buckets
+from chainframe.streaming.buckets import (advance_heads, closing_rows, continue_cumulative, merge_state,
+                                          partial_buckets, state_key)
 from chainframe.streaming.runner import chain_feed, new_keys, run_stream, split_feed
 
 BLOCK_KEY = ["network", "number"]
@@ -74,7 +75,7 @@ class RollupTables:
             name,
             VersionedTable(spark, f"{out}/_series", BLOCK_KEY, append_only=True, partition_by=["network"]),
             VersionedTable(spark, f"{out}/_heads", ["network"]),
-            VersionedTable(spark, f"{out}/_state_{name}", key, partition_by=["interval"]),
+            VersionedTable(spark, f"{out}/_state_{name}", state_key(dims), partition_by=["bucket_day"]),
             VersionedTable(spark, f"{out}/{name}", key, partition_by=["interval"]),
             VersionedTable(spark, f"{out}/_latest_{name}", ["network", "interval", *dims]),
             VersionedTable(spark, f"{out}/{name}_constraints", ["network", "constraint"]),
