@@ -116,7 +116,37 @@ def keep_closed(rows: DataFrame, duration: int, heads: DataFrame | None, head_ke
     return joined.where(F.col("_bucket") + F.lit(duration) <= F.col("head_time")).drop("head_time")
 
 
-_CUMULATIVE_SOURCE = {"count": "count", "sum": "sum", "max": "max", "min": "min", "first": "first", "last": "last"}
+def lifetime(dims: list[str], order: str = "timestamp") -> Window:
+    """This and every earlier bucket row of the same dimensions."""
+    return Window.partitionBy(*dims).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def cumulative_count(col: str, dims: list[str], order: str = "timestamp") -> Column:
+    """Lifetime row count from bucketed counts."""
+    return F.sum(col).over(lifetime(dims, order))
+
+
+def cumulative_sum(col: str, dims: list[str], order: str = "timestamp") -> Column:
+    return F.sum(col).over(lifetime(dims, order))
+
+
+def cumulative_max(col: str, dims: list[str], order: str = "timestamp") -> Column:
+    return F.max(col).over(lifetime(dims, order))
+
+
+def cumulative_min(col: str, dims: list[str], order: str = "timestamp") -> Column:
+    return F.min(col).over(lifetime(dims, order))
+
+
+def cumulative_first(col: str, dims: list[str], order: str = "timestamp") -> Column:
+    """The dimensions' first value ever: the earliest bucket's."""
+    return F.first(col).over(lifetime(dims, order))
+
+
+def cumulative_last(col: str, dims: list[str], order: str = "timestamp") -> Column:
+    """The latest value so far: the current bucket's."""
+    return F.last(col).over(lifetime(dims, order))
+
 
 
 def add_cumulative(rows: DataFrame, partition: list[str], aggs: list[Agg]) -> DataFrame:
