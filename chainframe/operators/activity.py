@@ -141,31 +141,43 @@ def transfers_with_tokens(transfers_df: DataFrame, registry: DataFrame) -> DataF
 
 
 def event_topic_counts(unique_logs: DataFrame, block_table: DataFrame, topics: DataFrame) -> DataFrame:
-    """Daily log counts per network and event, named from the known topics."""
+    """Daily log counts per network and event, named from the known topics.
+
+    Logs are first counted per block, event and contract (a busy contract
+    emits many alike logs per block), so the day join sees far fewer rows.
+    """
     days = block_table.select("network", F.col("number").alias("block_number"),
                               epoch_day("timestamp").alias("day"))
     names = topics.select("topic0", F.col("name").alias("_name"))
-    dated = unique_logs.join(days, on=["network", "block_number"], how="left")
+    per_block = unique_logs.groupBy("network", "block_number", "topic0", "address").agg(
+        F.count(F.lit(1)).alias("_n"))
+    dated = per_block.join(days, on=["network", "block_number"], how="left")
     named = dated.join(names, on="topic0", how="left")
     event = F.when(F.col("topic0").isNull(), F.lit("anonymous")).otherwise(F.coalesce("_name", F.lit("unknown")))
     return named.groupBy("network", "day", event.alias("event")).agg(
-        F.count(F.lit(1)).alias("logs"), F.countDistinct("address").alias("contracts"))
+        F.sum("_n").alias("logs"), F.countDistinct("address").alias("contracts"))
 
 
 def hourly_network_activity(unique_logs: DataFrame, block_table: DataFrame, transfers_df: DataFrame) -> DataFrame:
-    """Per network and UTC hour: blocks, logs, tracked transfers and gas."""
+    """Per network and UTC hour: blocks, logs, tracked transfers and gas.
+
+    Logs and transfers are counted per block before they meet the block
+    table, so the join sees one row per block, not one per log.
+    """
     hour = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3600)))
     blocks = block_table.select("network", "number", hour.alias("_h"), "gas_used")
     per_block = blocks.groupBy("network", "_h").agg(
         F.count(F.lit(1)).alias("blocks"),
         F.sum("gas_used").cast(AMOUNT).alias("gas_used"),
         F.max("gas_used").alias("max_gas_used"))
-    logs = (unique_logs.select("network", F.col("block_number").alias("number"))
-            .join(blocks.select("network", "number", "_h"), on=["network", "number"], how="inner")
-            .groupBy("network", "_h").agg(F.count(F.lit(1)).alias("logs")))
-    transfers = (transfers_df.select("network", F.col("block_number").alias("number"))
-                 .join(blocks.select("network", "number", "_h"), on=["network", "number"], how="inner")
-                 .groupBy("network", "_h").agg(F.count(F.lit(1)).alias("transfers")))
+    block_hours = blocks.select("network", "number", "_h")
+    logs = (unique_logs.groupBy("network", F.col("block_number").alias("number")).agg(F.count(F.lit(1)).alias("_n"))
+            .join(block_hours, on=["network", "number"], how="inner")
+            .groupBy("network", "_h").agg(F.sum("_n").alias("logs")))
+    transfers = (transfers_df.groupBy("network", F.col("block_number").alias("number"))
+                 .agg(F.count(F.lit(1)).alias("_n"))
+                 .join(block_hours, on=["network", "number"], how="inner")
+                 .groupBy("network", "_h").agg(F.sum("_n").alias("transfers")))
     out = (per_block.join(logs, on=["network", "_h"], how="left")
            .join(transfers, on=["network", "_h"], how="left"))
     return out.select("network", F.timestamp_seconds("_h").alias("hour"), "blocks",

@@ -128,8 +128,12 @@ def rollup_aggs(name: str) -> list[Agg]:
 
 
 def blocks_by_hash(block_table: DataFrame, hashes: DataFrame, column: str = "hash") -> DataFrame:
-    """Indexed blocks whose id is in a table of hashes; repeated hashes count once."""
-    wanted = hashes.select(F.col(column).alias("id")).where(F.col("id").isNotNull())
+    """Indexed blocks whose id is in a table of hashes; repeated hashes count once.
+
+    The hash set is made distinct first, so a table with one row per log
+    shrinks map-side to one row per block before the shuffle.
+    """
+    wanted = hashes.select(F.col(column).alias("id")).where(F.col("id").isNotNull()).distinct()
     return block_table.join(wanted, on="id", how="left_semi")
 
 
