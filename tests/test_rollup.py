@@ -89,3 +89,13 @@ def test_boundary_ranges_are_inclusive_and_half_open(spark):
     times = bk.block_times(built_blocks(spark)).where(F.col("network") == "b")
     assert bk.blocks_by_number(times, 17_000_010, 17_000_019).count() == 10
     assert bk.blocks_by_time(times, T0 + 120, T0 + 240).count() == 10
+
+
+def test_a_block_at_the_bucket_end_closes_it(spark):
+    rows = [(bytearray(n.to_bytes(32, "big")), "c", n, t, None, None, None, None, None, None, None, None, None, None,
+             None) for n, t in enumerate([T0, T0 + 1800, T0 + 3600, T0 + 3601])]
+    got = bk.block_rollup(spark.createDataFrame(rows, CHAIN_BLOCKS), "stats").collect()
+    hours = {int(r["timestamp"].replace(tzinfo=dt.timezone.utc).timestamp()): r for r in got if r["interval"] == "hour"}
+    assert set(hours) == {T0}
+    assert (hours[T0]["count"], hours[T0]["first"], hours[T0]["last"]) == (2, 0, 1)
+    assert not [r for r in got if r["interval"] == "day"]
