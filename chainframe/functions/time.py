@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chainframe.schemas import INTERVALS
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,3 +32,8 @@ def epoch_seconds(ts) -> Column:
     """Whole epoch seconds of a timestamp, rounded down."""
     micros = F.unix_micros(_col(ts))
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
+
+
+def time_bucket(ts, interval: str) -> Column:
+    """Start of the UTC ``hour`` or ``day`` holding a timestamp, as a timestamp."""
+    return bucket_ts(F.unix_seconds(_col(ts)), INTERVALS[interval])

@@ -40,3 +40,27 @@ def test_lifetime_aggregates_over_bucket_rows(spark):
     assert got[("g", 3)] == (6, 25, 1, 12, 3, 12)
     assert got[("g", 2)] == (3, 14, 3, 9, 3, 9)
     assert got[("h", 1)] == (1, 4, 4, 4, 4, 4)
+
+
+def test_resolve_reference_within_network(spark):
+    from chainframe.operators.entities import resolve_reference
+    transfers = spark.createDataFrame([("n1", "t1", 5), ("n2", "t1", 6), ("n1", "t9", 7)],
+                                      "network string, token string, value int")
+    tokens = spark.createDataFrame([("n1", "t1", "AAA", 6), ("n2", "t1", "BBB", 18)],
+                                   "network string, id string, symbol string, decimals int")
+    got = {(r["network"], r["token"]): (r["token_symbol"], r["token_decimals"])
+           for r in resolve_reference(transfers, "token", tokens, scope=["network"]).collect()}
+    assert got == {("n1", "t1"): ("AAA", 6), ("n2", "t1"): ("BBB", 18), ("n1", "t9"): (None, None)}
+
+
+def test_time_bucket_and_normalized_header(spark):
+    import datetime as dt
+
+    from chainframe.functions.time import time_bucket
+    from chainframe.operators.entities import normalize_header
+    df = spark.createDataFrame([(1, 1_772_326_799)], "number int, timestamp int")
+    row = normalize_header(df).select("number", "time", time_bucket("time", "hour").alias("h"),
+                                      time_bucket("time", "day").alias("d")).first()
+    utc = dt.timezone.utc
+    assert row["time"].replace(tzinfo=utc) == dt.datetime(2026, 3, 1, 0, 59, 59, tzinfo=utc).astimezone(utc)
+    assert row["h"].replace(tzinfo=utc).hour == 0 and row["d"].replace(tzinfo=utc).day == 1
