@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chainframe.llm.decontaminate import benchmark_leaks
 from chainframe.llm.licenses import license_scan
+from chainframe.llm.perplexity import quality_by_perplexity
 from chainframe.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from chainframe.llm.quality import quality_rules
 from chainframe.llm.secrets import BASE_KINDS, find_secrets
 from chainframe.llm.simhash import simhash_groups
 from chainframe.llm.text import table
+from chainframe.llm.toxicity import toxicity_scores
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -66,3 +68,20 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices of every document."""
     return license_scan(table(spark, root, "documents"))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a document is toxic, learned from three quarters of the labelled documents."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = table(spark, root, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    scores = toxicity_scores(docs, docs.join(labels, "doc_id").select("text", "toxic"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+                         "segments")
+
+
+def perplexity_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of the texts labelled as good, and whether it is kept."""
+    docs = table(spark, root, "documents")
+    good = table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
+    return quality_by_perplexity(docs, docs.join(good, "doc_id").select("text", "lang"))
