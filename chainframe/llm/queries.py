@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chainframe.llm.decontaminate import benchmark_leaks
+from chainframe.llm.interpolation import score_texts
 from chainframe.llm.licenses import license_scan
 from chainframe.llm.perplexity import quality_by_perplexity
 from chainframe.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from chainframe.llm.quality import quality_rules
+from chainframe.llm.repeats import remove_repeats
 from chainframe.llm.secrets import BASE_KINDS, find_secrets
 from chainframe.llm.simhash import simhash_groups
 from chainframe.llm.text import table
@@ -85,3 +87,13 @@ def perplexity_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     good = table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
     return quality_by_perplexity(docs, docs.join(good, "doc_id").select("text", "lang"))
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without its 400-byte strings that occur more than once in the corpus."""
+    return remove_repeats(table(spark, root, "documents"), length=400)
+
+
+def model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model learned from six sevenths of them."""
+    return score_texts(table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
