@@ -25,9 +25,6 @@ TRANSFER_COLUMNS = [
     "block_number", "log_index", "block_hash", "transaction_hash",
 ]
 
-# Above this many configured tokens the address filter is left to the join alone.
-MAX_PUSHED_ADDRESSES = 1000
-
 
 def unique_logs(logs: DataFrame) -> DataFrame:
     """Collapse repeated deliveries: rows equal in the log key are copies."""
@@ -50,18 +47,13 @@ def transfer_topic_logs(logs: DataFrame, topic: bytes) -> DataFrame:
     return logs.where(F.col("topic0") == lit_bytes(topic))
 
 
-def route_logs(logs: DataFrame, registry: DataFrame, push_addresses: bool = True) -> DataFrame:
+def route_logs(logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Logs of configured tokens at or after each token's start block, tagged with the token.
 
     The registry join is an equi-join on (network, address) with the start
-    block as a residual condition.  When the registry is small its addresses
-    also go to the scan as a literal ``IN`` filter.
+    block as a residual condition, whatever the size of the registry.
     """
     reg = registry.select("network", "address", "start_block", "symbol", "decimals")
-    if push_addresses:
-        sample = reg.select("address").distinct().limit(MAX_PUSHED_ADDRESSES + 1).collect()
-        if 0 < len(sample) <= MAX_PUSHED_ADDRESSES:
-            logs = logs.where(F.col("address").isin([bytearray(r[0]) for r in sample]))
     routed = logs.join(reg, on=["network", "address"], how="inner")
     return routed.where(F.col("block_number") >= F.col("start_block")).drop("start_block")
 

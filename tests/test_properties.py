@@ -68,7 +68,7 @@ def test_transfer_plan_scans_logs_once_with_pushed_filters(spark, data_dir):
     text = plan_text(transfers.balance_deltas(spark, f"{data_dir}/sf0.001"))
     log_scans = [ln for ln in text.splitlines() if "FileScan parquet" in ln and "chain_logs" in ln]
     assert len(log_scans) == 1
-    assert "EqualTo(topic0" in log_scans[0] and "In(address" in log_scans[0]
+    assert "EqualTo(topic0" in log_scans[0] and "In(address" not in log_scans[0]
     formatted = plan_text(transfers.balance_deltas(spark, f"{data_dir}/sf0.001"), "formatted")
     schemas = [ln for ln in formatted.splitlines() if ln.startswith("ReadSchema:") and "log_index" in ln]
     assert len(schemas) == 1
