@@ -48,32 +48,33 @@ def repeated_windows(segments: list[bytes], length: int) -> list[np.ndarray]:
     """For each segment a mask of its ``length``-byte windows that start at another place, too.
 
     Every segment is a shard whose suffixes start in text order.  A round reads
-    the character before each suffix (the Burrows-Wheeler transform of the
-    interleaved shards) and deals the suffixes by it, which sorts them by one
-    more symbol; ranks part where the common prefix ends.  After ``length``
-    rounds the suffixes that still share a rank are the repeated intervals.
+    the two characters before each suffix (the Burrows-Wheeler transform of the
+    interleaved shards) and deals the suffixes by them, which sorts them by two
+    more symbols; groups part where the common prefix ends.  A suffix alone in
+    its group stays alone however far it grows to the left, so it leaves.  The
+    suffixes start where whole windows end: those left when they have grown to
+    ``length`` are the repeated intervals.
     """
     text = np.frombuffer(b"".join(segments), dtype=np.uint8)
     sizes = np.array([len(s) for s in segments])
     begin = np.cumsum(sizes) - sizes
-    room = np.repeat(begin + sizes, sizes) - np.arange(len(text))
-    order = np.arange(len(text) + 1)
-    parted = np.zeros(len(text) + 1, dtype=bool)
-    for _ in range(length):
-        group = np.cumsum(parted, dtype=np.int32)
-        inner = order > 0
-        before, group = order[inner] - 1, group[inner]
-        symbols = text[before]
+    windows = np.maximum(sizes - length + 1, 0)
+    order = np.arange(windows.sum()) + np.repeat(begin + length - (np.cumsum(windows) - windows), windows)
+    group = np.zeros(len(order), dtype=np.int32)
+    pairs = text[:-1].astype(np.uint16) << 8 | text[1:]
+    for step in [1] * (length % 2) + [2] * (length // 2):
+        if not len(order):
+            break
+        order = order - step
+        symbols = (text if step == 1 else pairs)[order]
         dealt = np.argsort(symbols, kind="stable")
-        order = np.concatenate((before[dealt], [len(text)]))
         symbols, group = symbols[dealt], group[dealt]
-        parted = np.concatenate(([False], (np.diff(symbols) != 0) | (np.diff(group) != 0), [True]))
-    whole = np.append(room >= length, False)[order]
-    order, group = order[whole], np.cumsum(parted)[whole]
-    same = np.diff(group) == 0
+        parted = np.concatenate(([True], (symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1]), [True]))
+        shared = ~(parted[:-1] & parted[1:])
+        order, group = order[dealt][shared], np.cumsum(parted[:-1], dtype=np.int32)[shared]
     mask = np.zeros(len(text), dtype=bool)
-    mask[order[np.append(same, False) | np.insert(same, 0, False)]] = True
-    return [mask[b:b + max(s - length + 1, 0)] for b, s in zip(begin, sizes)]
+    mask[order] = True
+    return [mask[b:b + n] for b, n in zip(begin, windows)]
 
 
 def _runs(mask: np.ndarray) -> list[tuple[int, int]]:
