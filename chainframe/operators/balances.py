@@ -45,35 +45,35 @@ def checkpoint_blocks(checkpoint: DataFrame) -> DataFrame:
     return checkpoint.groupBy("network").agg(F.max("checkpoint_block").alias("checkpoint_block"))
 
 
-def resume_balances(checkpoint: DataFrame, deltas: DataFrame, cut: DataFrame | None = None) -> DataFrame:
-    """Stored balances plus the deltas after each network's checkpoint block.
+def deltas_after(deltas: DataFrame, cut: DataFrame) -> DataFrame:
+    """Deltas after each network's ``checkpoint_block``; all of a network that has none.
 
-    Networks without stored state apply every delta.  Stored and new rows are
-    merged by a union and one grouped aggregate (not a full outer join), so the
-    merge is a single shuffle with partial aggregation.
+    ``cut`` holds one row per network and is broadcast: a shuffle on the
+    network alone would send a busy chain to one task.
     """
-    stored = unique_checkpoint(checkpoint)
-    cut = checkpoint_blocks(checkpoint) if cut is None else cut
-    applied = (deltas.join(cut, on="network", how="left")
-               .where(F.col("checkpoint_block").isNull() | (F.col("block_number") > F.col("checkpoint_block"))))
-    new_rows = applied.select("network", "token", F.col("account").alias("address"),
-                              F.col("delta").alias("_amount"), F.col("block_number").alias("_applied_block"),
-                              F.lit(None).cast("long").alias("_stored_block"))
-    old_rows = stored.select("network", "token", "address", F.col("balance").alias("_amount"),
-                             F.lit(None).cast("long").alias("_applied_block"),
-                             F.col("last_updated_block").alias("_stored_block"))
-    merged = new_rows.unionByName(old_rows).groupBy(*BALANCE_KEY).agg(
-        F.sum("_amount").cast(AMOUNT).alias("balance"),
-        F.coalesce(F.max("_applied_block"), F.max("_stored_block")).alias("last_updated_block"))
-    return merged.select("network", wallet_key("token", "address").alias("id"), *BALANCE_KEY[1:],
-                         "balance", "last_updated_block")
+    return (deltas.join(F.broadcast(cut), on="network", how="left")
+            .where(F.col("checkpoint_block").isNull() | (F.col("block_number") > F.col("checkpoint_block")))
+            .drop("checkpoint_block"))
+
+
+def resume_balances(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The balances that ``fresh`` deltas change: the stored ones plus the deltas.
+
+    The deltas are summed per wallet first, so only touched wallets meet the
+    stored table.
+    """
+    sums = wallet_balances(fresh)
+    old = stored.select(*BALANCE_KEY, F.col("balance").alias("_old"))
+    return sums.join(old, on=BALANCE_KEY, how="left").select(
+        "network", "id", *BALANCE_KEY[1:], (F.coalesce("_old", F.lit(0)) + F.col("balance")).cast(AMOUNT).alias("balance"),
+        "last_updated_block")
 
 
 def reconcile_checkpoint(checkpoint: DataFrame, deltas: DataFrame) -> DataFrame:
     """Keys whose stored balance disagrees with the balance recomputed up to the checkpoint block."""
     stored = unique_checkpoint(checkpoint)
     cut = checkpoint_blocks(checkpoint)
-    covered = (deltas.join(cut, on="network", how="inner")
+    covered = (deltas.join(F.broadcast(cut), on="network", how="inner")
                .where(F.col("block_number") <= F.col("checkpoint_block")))
     computed = covered.select("network", "token", F.col("account").alias("address"),
                               F.lit(None).cast(AMOUNT).alias("_stored"), F.col("delta").alias("_computed"))
@@ -134,7 +134,7 @@ def account_balance_history(deltas: DataFrame, bucket_heads: DataFrame) -> DataF
     w = (Window.partitionBy("network", "interval", "token", "account").orderBy("_bucket")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = both.withColumn("balance", F.sum("sum").over(w).cast(AMOUNT))
-    closed = running.join(bucket_heads, on="network", how="inner").where(
+    closed = running.join(F.broadcast(bucket_heads), on="network", how="inner").where(
         F.col("_bucket") + F.col("_d") <= F.col("head_time"))
     return closed.select("network", "interval", F.timestamp_seconds("_bucket").alias("timestamp"),
                          "token", "account", "balance")
@@ -160,7 +160,7 @@ def holder_counts_daily(deltas: DataFrame, bucket_heads: DataFrame) -> DataFrame
     per_day = changes.groupBy("network", "token", "day").agg(F.sum("_chg").alias("_chg"))
     last_closed = bucket_heads.select("network", epoch_day(F.col("head_time") - F.lit(86400)).alias("_last_day"))
     span = (daily.groupBy("network", "token").agg(F.min("day").alias("_first_day"))
-            .join(last_closed, on="network", how="inner")
+            .join(F.broadcast(last_closed), on="network", how="inner")
             .where(F.col("_first_day") <= F.col("_last_day")))
     calendar = span.select("network", "token", F.explode(F.sequence("_first_day", "_last_day")).alias("day"))
     wc = (Window.partitionBy("network", "token").orderBy("day")
@@ -170,6 +170,25 @@ def holder_counts_daily(deltas: DataFrame, bucket_heads: DataFrame) -> DataFrame
                          F.sum(F.coalesce("_chg", F.lit(0))).over(wc).cast("long").alias("holders"))
 
 
+def token_balance_changes(deltas: DataFrame, bucket_heads: DataFrame) -> DataFrame:
+    """Wallets that became holders of a token or stopped holding it, per closed UTC day.
+
+    A wallet holds a token while its balance is above zero; one that changes
+    and changes back within a day gives no row.  Deltas are summed per wallet
+    and day first, so a busy wallet's window holds one row per active day.
+    """
+    timed = deltas.where(F.col("timestamp").isNotNull())
+    daily = timed.groupBy("network", "token", F.col("account").alias("address"),
+                          epoch_day(F.unix_seconds("timestamp")).alias("day")).agg(F.sum("delta").alias("_net"))
+    w = (Window.partitionBy(*BALANCE_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    closing = daily.withColumn("balance", F.sum("_net").over(w).cast(AMOUNT))
+    holds = F.col("balance") > 0
+    changed = closing.where(holds != (F.col("balance") - F.col("_net") > 0))
+    closed = changed.join(F.broadcast(bucket_heads), on="network", how="inner").where(
+        F.unix_date("day").cast("long") * 86400 + 86400 <= F.col("head_time"))
+    return closed.select("network", "token", "day", "address", holds.alias("became_holder"), "balance")
+
+
 def token_supply_daily(transfers_df: DataFrame, bucket_heads: DataFrame) -> DataFrame:
     """Daily minted and burned amounts and running supply, over closed days with transfers."""
     zero = F.lit(bytearray(ZERO_ADDRESS))
@@ -180,7 +199,7 @@ def token_supply_daily(transfers_df: DataFrame, bucket_heads: DataFrame) -> Data
     w = (Window.partitionBy("network", "token").orderBy("day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = daily.withColumn("supply", F.sum(F.col("minted") - F.col("burned")).over(w).cast(AMOUNT))
-    closed = running.join(bucket_heads, on="network", how="inner").where(
+    closed = running.join(F.broadcast(bucket_heads), on="network", how="inner").where(
         F.unix_date("day").cast("long") * 86400 + 86400 <= F.col("head_time"))
     return closed.select("network", "token", "day", "minted", "burned", "supply")
 

@@ -137,6 +137,22 @@ def blocks_by_hash(block_table: DataFrame, hashes: DataFrame, column: str = "has
     return block_table.join(wanted, on="id", how="left_semi")
 
 
+def reorg_candidates(announced: DataFrame) -> DataFrame:
+    """Headers announced for a number that another header of the network was first seen at, next to that one.
+
+    Rows equal in (network, hash) are copies.  The first header is the one seen
+    earliest, then the one with the lowest hash.
+    """
+    fields = ["hash", "parent_hash", "timestamp", "author", "gas_used", "seen_at"]
+    w = Window.partitionBy("network", "number").orderBy("seen_at", "hash")
+    header = F.struct(*fields)
+    ranked = announced.dropDuplicates(["network", "hash"]).select(
+        "network", "number", F.first(header).over(w).alias("first"), header.alias("other"),
+        F.row_number().over(w).alias("_rn"))
+    return ranked.where(F.col("_rn") > 1).select(
+        "network", "number", *[F.col(f"{side}.{f}").alias(f"{side}_{f}") for side in ("first", "other") for f in fields])
+
+
 def block_by_hash(block_table: DataFrame, block_hash: bytes, columns: list[str] | None = None) -> DataFrame:
     """Point lookup of one block by hash, with a field selection."""
     df = block_table.where(F.col("id") == F.lit(bytearray(block_hash)))

@@ -122,13 +122,18 @@ def _block_timestamp_check(table: str, table_df: DataFrame, block_time_table: Da
         F.coalesce("_v", F.lit(0)).alias("violations"))
 
 
-def audit_report(tables: dict[str, DataFrame], block_time_table: DataFrame) -> DataFrame:
-    """All audit checks over all rollup tables: 46 rows per network."""
-    out = None
-    for name in ROLLUP_TABLES:
-        part = audit_table(name, tables[name], block_time_table)
-        out = part if out is None else out.unionByName(part)
-    return out
+def audit_report(tables: dict[str, DataFrame], block_time_table: DataFrame, networks: DataFrame) -> DataFrame:
+    """All audit checks over all rollup tables: 46 rows for each of ``networks``, also where a table has no rows yet."""
+    found, checks = None, []
+    for table in ROLLUP_TABLES:
+        part = audit_table(table, tables[table], block_time_table)
+        found = part if found is None else found.unionByName(part)
+        names = [r.name for r in audit_rules(table)] + ["block_timestamp"] + ["window_totals"] * (table == "groups_hour")
+        checks += [F.struct(F.lit(n).alias("check"), F.lit(table).alias("table")) for n in names]
+    expected = networks.select("network", F.explode(F.array(*checks)).alias("_c")).select("network", "_c.*")
+    return expected.join(found, on=["network", "check", "table"], how="left").select(
+        "network", "check", "table", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("violations", F.lit(0)).alias("violations"), F.coalesce("passed", F.lit(True)).alias("passed"))
 
 
 # The twelve write-time constraints: (constraint, table, predicate that must hold).

@@ -112,7 +112,8 @@ def keep_closed(rows: DataFrame, duration: int, heads: DataFrame | None, head_ke
     """Keep buckets whose end is at or before the head time of their key (e.g. network)."""
     if heads is None:
         return rows
-    joined = rows.join(heads, on=head_keys, how="inner")
+    # one head row per network: sending it to the rows keeps a busy network from landing in one task
+    joined = rows.join(F.broadcast(heads), on=head_keys, how="inner")
     return joined.where(F.col("_bucket") + F.lit(duration) <= F.col("head_time")).drop("head_time")
 
 

@@ -1,8 +1,7 @@
 """ERC-20 transfers from raw event logs.
 
 The plan for all tracked tokens is one scan of the logs: a pushed-down
-literal filter on the Transfer topic (and on the token addresses when the
-registry is small), a join with the registry that the planner broadcasts
+literal filter on the Transfer topic, a join with the registry that the planner broadcasts
 because the registry is a few config lines, then copy removal on the log key
 and native decoding of topics and data.
 """
@@ -88,7 +87,15 @@ def shape_transfers(classified: DataFrame, blocks: DataFrame) -> DataFrame:
 def attach_block_time(classified: DataFrame, times: DataFrame) -> DataFrame:
     """Well-formed candidates as transfer rows, timed from a (network, block_number, block_time) table."""
     good = classified.where(F.col("reason").isNull())
-    timed = good.join(times, on=["network", "block_number"], how="left")
+    return _transfer_rows(good.join(times, on=["network", "block_number"], how="left"))
+
+
+def untimed_transfers(classified: DataFrame) -> DataFrame:
+    """Well-formed candidates as transfer rows without a time, for jobs that go by block number."""
+    return _transfer_rows(classified.where(F.col("reason").isNull()).withColumn("block_time", F.lit(None).cast("long")))
+
+
+def _transfer_rows(timed: DataFrame) -> DataFrame:
     return timed.select(
         "network",
         series_id("block_number", "log_index").alias("id"),

@@ -112,28 +112,32 @@ def block_rollups(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return out_df
 
 
-def _rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return bk.block_rollup(_tables(spark, root).chain_blocks, name)
+def _rollup(spark: SparkSession, root: str, name: str, out: str | None) -> DataFrame:
+    """Store one rollup, its hours and days in folders of their own, and return it."""
+    out = out or work_dir(spark, f"{name}_rollup")
+    rolled = bk.block_rollup(_tables(spark, root).chain_blocks, name)
+    write_table(rolled, out, ["interval"])
+    return spark.read.parquet(out).select(*rolled.columns)
 
 
-def stats_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _rollup(spark, root, "stats")
+def stats_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "stats", out)
 
 
-def group_1_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _rollup(spark, root, "group_1")
+def group_1_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "group_1", out)
 
 
-def group_2_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _rollup(spark, root, "group_2")
+def group_2_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "group_2", out)
 
 
-def group_3_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _rollup(spark, root, "group_3")
+def group_3_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "group_3", out)
 
 
-def groups_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _rollup(spark, root, "groups")
+def groups_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _rollup(spark, root, "groups", out)
 
 
 def rollup_audit_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -141,7 +145,9 @@ def rollup_audit_report(spark: SparkSession, root: str, out: str | None = None)
     out = out or work_dir(spark, "rollup_audit_report")
     paths = run_block_rollups(spark, root, out)
     tables = {n: spark.read.parquet(p) for n, p in paths.items()}
-    return quality.audit_report(tables, bk.block_times(_tables(spark, root).chain_blocks))
+    blocks = _tables(spark, root).chain_blocks
+    networks = blocks.select("network").where(F.col("network").isNotNull()).distinct()
+    return quality.audit_report(tables, bk.block_times(blocks), networks)
 
 
 def write_guarded_rollups(spark: SparkSession, root: str, out: str, strict: bool = True) -> DataFrame:
@@ -180,15 +186,16 @@ def bucket_boundary_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- lookups -----------------------------------------------------------------
 
-def blocks_by_hash(spark: SparkSession, root: str) -> DataFrame:
-    """Look up the blocks the log feed refers to: the hash set is every block_hash of the logs."""
-    t = _tables(spark, root)
-    return bk.blocks_by_hash(bk.block_entities(t.chain_blocks), t.chain_logs, "block_hash")
+def blocks_by_hash(spark: SparkSession, root: str, hashes: DataFrame | None = None) -> DataFrame:
+    """Indexed blocks whose hash is in the column ``hash`` of ``hashes``; by default all blocks that another one names as its parent."""
+    blocks = _tables(spark, root).chain_blocks
+    wanted = blocks.select(F.col("parent_hash").alias("hash")) if hashes is None else hashes
+    return bk.blocks_by_hash(bk.block_entities(blocks), wanted)
 
 
-def _lookup_params(block_time_table: DataFrame):
+def _lookup_params(blocks: DataFrame):
     """First network by name and the middle half of its number and time ranges."""
-    row = (block_time_table.groupBy("network")
+    row = (blocks.where(F.col("network").isNotNull()).groupBy("network")
            .agg(F.min("number").alias("lo"), F.max("number").alias("hi"),
                 F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))
            .orderBy("network").limit(1).collect()[0])
@@ -199,18 +206,21 @@ def _lookup_params(block_time_table: DataFrame):
 
 def blocks_in_number_range(spark: SparkSession, root: str, network: str | None = None,
                            lo: int | None = None, hi: int | None = None) -> DataFrame:
-    times = bk.block_times(_tables(spark, root).chain_blocks)
+    blocks = _tables(spark, root).chain_blocks
     if network is None:
-        network, lo, hi, _, _ = _lookup_params(times)
-    return bk.blocks_by_number(select_network(times, network), lo, hi).select("id", "number", "timestamp")
+        network, lo, hi, _, _ = _lookup_params(blocks)
+    found = bk.blocks_by_number(select_network(blocks, network), lo, hi)
+    return bk.block_times(found).select("id", "number", "timestamp")
 
 
 def blocks_in_time_range(spark: SparkSession, root: str, network: str | None = None,
                          start: int | None = None, end: int | None = None) -> DataFrame:
-    times = bk.block_times(_tables(spark, root).chain_blocks)
+    """Copies of a header are identical, so the range filter runs before their removal and reaches the scan."""
+    blocks = _tables(spark, root).chain_blocks
     if network is None:
-        network, _, _, start, end = _lookup_params(times)
-    return bk.blocks_by_time(select_network(times, network), start, end).select("id", "number", "timestamp")
+        network, _, _, start, end = _lookup_params(blocks)
+    found = bk.blocks_by_time(select_network(blocks, network), start, end)
+    return bk.block_times(found).select("id", "number", "timestamp")
 
 
 def block_at_time(spark: SparkSession, root: str) -> DataFrame:
@@ -233,6 +243,10 @@ def chain_continuity_check(spark: SparkSession, root: str) -> DataFrame:
     return bk.chain_continuity(bk.block_entities(_tables(spark, root).chain_blocks))
 
 
+def reorg_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return bk.reorg_candidates(_tables(spark, root).chain_heads)
+
+
 def block_interval_stats(spark: SparkSession, root: str) -> DataFrame:
     return bk.block_interval_stats(bk.block_entities(_tables(spark, root).chain_blocks))
 

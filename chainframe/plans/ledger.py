@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,15 @@ def run_composed_balances(spark: SparkSession, transfer_path: str, token_path: s
     """The downstream balance job over the upstream job's stored tables.
 
     Writes token copies, transfer records (each id once; a stored id is never
-    rewritten) and the wallet balance table keyed by the 40-byte id.
+    rewritten) and the wallet balance table keyed by the 40-byte id.  Run again
+    with the same ``out``, it adds the new records and stores the other two
+    tables anew, each run in its own folder.
     """
     upstream_transfers = spark.read.parquet(transfer_path)
     upstream_tokens = spark.read.parquet(token_path)
-    paths = {n: os.path.join(out, n) for n in ("token", "transfer_record", "wallet_balance")}
+    run = os.path.join(out, f"run-{uuid.uuid4().hex[:12]}")
+    paths = {"token": os.path.join(run, "token"), "transfer_record": os.path.join(out, "transfer_record"),
+             "wallet_balance": os.path.join(run, "wallet_balance")}
     write_table(balances.mirror_tokens(upstream_tokens), paths["token"])
     records = tr.transfer_records(upstream_transfers)
     if path_exists(spark, paths["transfer_record"]):
@@ -47,19 +52,19 @@ def run_composed_balances(spark: SparkSession, transfer_path: str, token_path: s
 def composed_wallet_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the transfer job, then the downstream balance job on its stored tables."""
     out = out or work_dir(spark, "composed_wallet_balances")
-    upstream = run_transfer_index(spark, root, os.path.join(out, "upstream"))
+    upstream = run_transfer_index(spark, root, os.path.join(out, f"upstream-{uuid.uuid4().hex[:12]}"))
     paths = run_composed_balances(spark, upstream["transfer"], upstream["token"], os.path.join(out, "balances"))
     return spark.read.parquet(paths["wallet_balance"])
 
 
-def run_resume(spark: SparkSession, checkpoint: DataFrame, deltas: DataFrame, chain_heads: DataFrame,
-               out: str, version: int) -> DataFrame:
+def run_resume(spark: SparkSession, checkpoint: DataFrame, deltas: DataFrame, out: str,
+               version: int) -> DataFrame:
     """Merge the deltas after each network's checkpoint block into the stored balances.
 
     The stored table ``out/wallet_balance`` starts as the saved checkpoint
     (version 0); each run stores only the keys it changed as a new version,
-    and ``out/checkpoint_block`` records the block each network is covered
-    up to.  Rewriting a version replaces it, so a replayed run changes
+    and ``out/checkpoint_block`` records the highest block applied to each
+    network.  Rewriting a version replaces it, so a replayed run changes
     nothing, and a second run finds nothing new to apply.
     """
     state = VersionedTable(spark, os.path.join(out, "wallet_balance"), balances.BALANCE_KEY)
@@ -72,15 +77,10 @@ def run_resume(spark: SparkSession, checkpoint: DataFrame, deltas: DataFrame, ch
         cuts.write(balances.checkpoint_blocks(checkpoint), 0)
     stored = state.read(before=version)
     cut = cuts.read(before=version)
-    merged = balances.resume_balances(stored, deltas, cut)
-    before = stored.select(*balances.BALANCE_KEY, F.col("balance").alias("_b"), F.col("last_updated_block").alias("_l"))
-    changed = (merged.join(before, on=balances.BALANCE_KEY, how="left")
-               .where(F.col("_b").isNull() | (F.col("_b") != F.col("balance"))
-                      | ~F.col("_l").eqNullSafe(F.col("last_updated_block")))
-               .drop("_b", "_l"))
-    state.write(changed, version)
-    covered = (cut.join(chain_heads, on="network", how="full")
-               .select("network", F.greatest("checkpoint_block", "head_block").alias("checkpoint_block")))
+    changed = state.write(balances.resume_balances(stored, balances.deltas_after(deltas, cut)), version)
+    applied = changed.groupBy("network").agg(F.max("last_updated_block").alias("_applied"))
+    covered = (cut.join(applied, on="network", how="full")
+               .select("network", F.greatest("checkpoint_block", "_applied").alias("checkpoint_block")))
     cuts.write(covered, version)
     return state.read()
 
@@ -88,8 +88,20 @@ def run_resume(spark: SparkSession, checkpoint: DataFrame, deltas: DataFrame, ch
 def resume_wallet_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _tables(spark, root)
     out = out or work_dir(spark, "resume_wallet_balances")
-    chain_heads = t.chain_blocks.groupBy("network").agg(F.max("number").alias("head_block"))
-    return run_resume(spark, t.balance_checkpoint, deltas_of(t), chain_heads, out, version=1)
+    return run_resume(spark, t.balance_checkpoint, deltas_of(t), out, version=1)
+
+
+def balances_from_start_block(spark: SparkSession, root: str, start_blocks: DataFrame | None = None) -> DataFrame:
+    """Wallet balances over the transfers from a chosen block of each network on, starting from zero.
+
+    ``start_blocks(network, start_block)`` holds one row per network; networks
+    without one start at block 0.  By default each network starts right after
+    its stored checkpoint, which shows what changed since.
+    """
+    t = _tables(spark, root)
+    cut = (balances.checkpoint_blocks(t.balance_checkpoint) if start_blocks is None else
+           start_blocks.select("network", (F.col("start_block") - 1).alias("checkpoint_block")))
+    return balances.wallet_balances(balances.deltas_after(deltas_of(t), cut))
 
 
 def checkpoint_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +130,11 @@ def holder_counts_daily(spark: SparkSession, root: str) -> DataFrame:
     return balances.holder_counts_daily(deltas_of(t), bk.heads(t.chain_blocks))
 
 
+def token_balance_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return balances.token_balance_changes(deltas_of(t), bk.heads(t.chain_blocks))
+
+
 def token_supply_daily(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return balances.token_supply_daily(transfers_of(t), bk.heads(t.chain_blocks))

@@ -240,6 +240,41 @@ SELECT c.network, c.token, CAST(DATE '1970-01-01' + INTERVAL (c.dn) DAY AS DATE)
 FROM cal c
 """
 
+TOKEN_BALANCE_CHANGES_SQL = TRANSFERS_CTE + """
+, daily AS (
+    SELECT network, token, account, seconds // 86400 AS dn, sum(delta) AS net
+    FROM deltas WHERE seconds IS NOT NULL GROUP BY ALL
+), ends AS (
+    SELECT a.network, a.token, a.account, a.dn, sum(b.net) AS after,
+           sum(CASE WHEN b.dn < a.dn THEN b.net ELSE 0 END) AS before
+    FROM daily a JOIN daily b ON b.network = a.network AND b.token = a.token AND b.account = a.account AND b.dn <= a.dn
+    GROUP BY ALL
+)
+SELECT e.network, e.token, CAST(DATE '1970-01-01' + INTERVAL (e.dn) DAY AS DATE) AS day, e.account AS address,
+       e.after > 0 AS became_holder, CAST(e.after AS DECIMAL(38,0)) AS balance
+FROM ends e JOIN heads h ON h.network = e.network
+WHERE (e.after > 0) <> (e.before > 0) AND (e.dn + 1) * 86400 <= h.head
+"""
+
+BALANCES_FROM_START_BLOCK_SQL = TRANSFERS_CTE + """
+, cut AS (SELECT network, max(checkpoint_block) AS c FROM balance_checkpoint GROUP BY network)
+SELECT d.network, d.token || d.account AS id, d.token, d.account AS address,
+       CAST(sum(d.delta) AS DECIMAL(38,0)) AS balance, max(d.block_number) AS last_updated_block
+FROM deltas d LEFT JOIN cut ON cut.network = d.network
+WHERE d.block_number > coalesce(cut.c, -1) GROUP BY d.network, d.token, d.account
+"""
+
+REORG_CANDIDATES_SQL = """
+WITH headers AS (SELECT DISTINCT ON (network, hash) * FROM chain_heads),
+r AS (SELECT *, row_number() OVER (PARTITION BY network, number ORDER BY seen_at, hash) AS n FROM headers)
+SELECT o.network, o.number,
+       f.hash AS first_hash, f.parent_hash AS first_parent_hash, f.timestamp AS first_timestamp,
+       f.author AS first_author, f.gas_used AS first_gas_used, f.seen_at AS first_seen_at,
+       o.hash AS other_hash, o.parent_hash AS other_parent_hash, o.timestamp AS other_timestamp,
+       o.author AS other_author, o.gas_used AS other_gas_used, o.seen_at AS other_seen_at
+FROM r o JOIN r f ON f.network = o.network AND f.number = o.number AND f.n = 1 WHERE o.n > 1
+"""
+
 TOKEN_SUPPLY_DAILY_SQL = TRANSFERS_CTE + """
 , daily AS (
     SELECT network, token, seconds // 86400 AS dn,
@@ -386,7 +421,7 @@ FROM s JOIN bt ON bt.network = s.network AND (bt.number = s.lo OR bt.number = s.
 """
 
 BLOCKS_BY_HASH_SQL = BLOCK_INDEX_CTE + """
-SELECT * FROM bidx WHERE id IN (SELECT block_hash FROM chain_logs)
+SELECT * FROM bidx WHERE id IN (SELECT parent_hash FROM chain_blocks)
 """
 
 LOOKUP_PARAMS_CTE = BLOCK_INDEX_CTE + """
@@ -586,6 +621,9 @@ BY_QUERY = {
     "group_3_rollup": GROUP_3_ROLLUP_SQL,
     "groups_rollup": GROUPS_ROLLUP_SQL,
     "bucket_boundary_blocks": BUCKET_BOUNDARY_BLOCKS_SQL,
+    "token_balance_changes": TOKEN_BALANCE_CHANGES_SQL,
+    "balances_from_start_block": BALANCES_FROM_START_BLOCK_SQL,
+    "reorg_candidates": REORG_CANDIDATES_SQL,
     "blocks_by_hash": BLOCKS_BY_HASH_SQL,
     "blocks_in_number_range": BLOCKS_IN_NUMBER_RANGE_SQL,
     "blocks_in_time_range": BLOCKS_IN_TIME_RANGE_SQL,

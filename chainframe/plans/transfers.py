@@ -12,7 +12,7 @@ from chainframe.operators import activity, balances, transfers as tr
 from chainframe.operators.blocks import heads
 from chainframe.session import work_dir
 from chainframe.sources.registry import rejected_config_lines, token_registry
-from chainframe.sources.store import write_table
+from chainframe.sources.store import append_immutable, write_table
 from chainframe.sources.tables import ChainTables
 
 
@@ -80,6 +80,15 @@ def run_transfer_index(spark: SparkSession, root: str, out: str) -> dict[str, st
     return paths
 
 
+def extend_transfer_tables(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Append the transfers and active tokens that ``out`` does not hold yet, for jobs that stream those tables."""
+    t = _tables(spark, root)
+    paths = {name: os.path.join(out, name) for name in ("transfer", "token")}
+    append_immutable(spark, transfers_of(t), paths["transfer"], tr.LOG_KEY)
+    append_immutable(spark, active_tokens(spark, root), paths["token"], ["network", "token"])
+    return paths
+
+
 def stored_transfers(stored: DataFrame) -> DataFrame:
     """Transfer rows from the staged candidate table."""
     ok = stored.where(F.col("status") == "transfer")
@@ -101,9 +110,11 @@ def erc20_transfer_index(spark: SparkSession, root: str, out: str | None = None)
 
 # ---- single tables as plans -------------------------------------------------
 
-def token_registry_query(spark: SparkSession, root: str) -> DataFrame:
-    """The parsed token registry of every network."""
-    return registry_of(_tables(spark, root)).select(
+def token_registry_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The parsed token registry of every network; config lines that do not parse are stored in ``out``."""
+    t = _tables(spark, root)
+    write_table(rejected_config_lines(t.token_config), out or work_dir(spark, "config_rejects"))
+    return registry_of(t).select(
         "network", "address", "name", "start_block", "symbol", "decimals")
 
 
@@ -136,9 +147,13 @@ def transfer_stats(spark: SparkSession, root: str) -> DataFrame:
     return activity.transfer_stats(transfers_of(t), heads(t.chain_blocks))
 
 
-def account_balance_history(spark: SparkSession, root: str) -> DataFrame:
+def account_balance_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the closing balances, hours and days in folders of their own, and return them."""
     t = _tables(spark, root)
-    return balances.account_balance_history(deltas_of(t), heads(t.chain_blocks))
+    out = out or work_dir(spark, "account_balance_history")
+    history = balances.account_balance_history(deltas_of(t), heads(t.chain_blocks))
+    write_table(history, out, ["interval"])
+    return spark.read.parquet(out).select(*history.columns)
 
 
 def transfers_with_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -146,8 +161,11 @@ def transfers_with_tokens(spark: SparkSession, root: str) -> DataFrame:
     return activity.transfers_with_tokens(transfers_of(t), registry_of(t))
 
 
-def transfer_records(spark: SparkSession, root: str) -> DataFrame:
-    return tr.transfer_records(transfers_of(_tables(spark, root)))
+def transfer_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the records that ``out`` does not hold yet and return all stored ones; a stored id is never rewritten."""
+    out = out or work_dir(spark, "transfer_records")
+    append_immutable(spark, tr.transfer_records(transfers_of(_tables(spark, root))), out, ["network", "id"])
+    return spark.read.parquet(out)
 
 
 def transfer_record_collisions(spark: SparkSession, root: str) -> DataFrame:

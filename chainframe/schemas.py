@@ -22,6 +22,17 @@ CHAIN_BLOCKS = T.StructType([
     T.StructField("uncles_hash", T.BinaryType()),
 ])
 
+CHAIN_HEADS = T.StructType([
+    T.StructField("hash", T.BinaryType()),
+    T.StructField("network", T.StringType()),
+    T.StructField("number", T.LongType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("parent_hash", T.BinaryType()),
+    T.StructField("author", T.BinaryType()),
+    T.StructField("gas_used", AMOUNT),
+    T.StructField("seen_at", T.TimestampType()),
+])
+
 CHAIN_LOGS = T.StructType([
     T.StructField("network", T.StringType()),
     T.StructField("block_number", T.LongType()),
@@ -67,6 +78,7 @@ BALANCE_CHECKPOINT = T.StructType([
 
 TABLES = {
     "chain_blocks": CHAIN_BLOCKS,
+    "chain_heads": CHAIN_HEADS,
     "chain_logs": CHAIN_LOGS,
     "token_config": TOKEN_CONFIG,
     "event_topics": EVENT_TOPICS,

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -76,14 +77,18 @@ class VersionedTable:
 
     With ``append_only`` every key is written once (callers anti-join new rows
     against the stored keys), so reads need no newest-per-key step.
+    Partition columns have ``partition_type``; Spark would guess it from the
+    folder names and read a network named ``01`` as a number.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], append_only: bool = False,
-                 partition_by: list[str] | None = None, snapshot_every: int = 16):
+                 partition_by: list[str] | None = None, snapshot_every: int = 16,
+                 partition_type: DataType = StringType()):
         self.spark, self.path, self.key = spark, path, key
         self.append_only = append_only
         self.partition_by = partition_by or []
         self.snapshot_every = snapshot_every
+        self.partition_type = partition_type
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
@@ -102,6 +107,12 @@ class VersionedTable:
         """An empty write leaves only markers; such a version holds no rows to read."""
         return any(not n.startswith(("_", ".")) for n in list_children(self.spark, path))
 
+    def _parquet(self, base: str, *paths: str) -> DataFrame:
+        reader = self.spark.read.option("basePath", base)
+        fields = [StructField(f.name, self.partition_type if f.name in self.partition_by else f.dataType)
+                  for f in reader.parquet(*paths).schema]
+        return reader.schema(StructType(fields)).parquet(*paths)
+
     def committed_versions(self) -> list[int]:
         return self._committed("v=")
 
@@ -117,7 +128,7 @@ class VersionedTable:
         path = self.version_path(version)
         if not self._has_data(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).select(*schema.fieldNames())
+        return self._parquet(path, path).select(*schema.fieldNames())
 
     def snapshot(self, version: int) -> None:
         """Store the whole table as of ``version`` so later reads skip older versions."""
@@ -133,11 +144,11 @@ class VersionedTable:
                   and self._has_data(self.version_path(v))]
         parts = []
         if base >= 0 and self._has_data(self.snapshot_path(base)):
-            parts.append(self.spark.read.parquet(self.snapshot_path(base)).withColumn("v", F.lit(base)))
+            snapshot = self.snapshot_path(base)
+            parts.append(self._parquet(snapshot, snapshot).withColumn("v", F.lit(base)))
         if picked:
             paths = [self.version_path(v) for v in picked]
-            parts.append(self.spark.read.option("basePath", self.path).parquet(*paths)
-                         .withColumn("v", F.col("v").cast("int")))
+            parts.append(self._parquet(self.path, *paths).withColumn("v", F.col("v").cast("int")))
         if not parts:
             return None
         out = parts[0]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from chainframe.operators import blocks as bk
 from chainframe.operators import quality
@@ -75,7 +76,7 @@ class RollupTables:
             name,
             VersionedTable(spark, f"{out}/_series", BLOCK_KEY, append_only=True, partition_by=["network"]),
             VersionedTable(spark, f"{out}/_heads", ["network"]),
-            VersionedTable(spark, f"{out}/_state_{name}", state_key(dims), partition_by=["bucket_day"]),
+            VersionedTable(spark, f"{out}/_state_{name}", state_key(dims), partition_by=["bucket_day"], partition_type=LongType()),
             VersionedTable(spark, f"{out}/{name}", key, partition_by=["interval"]),
             VersionedTable(spark, f"{out}/_latest_{name}", ["network", "interval", *dims]),
             VersionedTable(spark, f"{out}/{name}_constraints", ["network", "constraint"]),

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLE_NAMES = ["chain_blocks", "chain_logs", "token_config", "event_topics", "time_probes", "balance_checkpoint"]
+TABLE_NAMES = ["chain_blocks", "chain_heads", "chain_logs", "token_config", "event_topics", "time_probes", "balance_checkpoint"]
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

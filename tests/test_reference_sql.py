@@ -32,6 +32,9 @@ QUERIES = {
     "top_token_holders": ledger.top_token_holders,
     "top_senders_by_volume": ledger.top_senders_by_volume,
     "holder_counts_daily": ledger.holder_counts_daily,
+    "token_balance_changes": ledger.token_balance_changes,
+    "balances_from_start_block": ledger.balances_from_start_block,
+    "reorg_candidates": blocks.reorg_candidates,
     "token_supply_daily": ledger.token_supply_daily,
     "daily_token_activity": ledger.daily_token_activity,
     "counterparty_flows": ledger.counterparty_flows,

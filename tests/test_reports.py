@@ -7,10 +7,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from chainframe.operators import quality
+from chainframe.operators import quality, transfers as tr
+from chainframe.operators.balances import token_balance_changes
 from chainframe.plans import blocks, ledger, transfers
 from chainframe.plans.ledger import run_resume
-from chainframe.plans.transfers import deltas_of, transfers_of
+from chainframe.plans.transfers import deltas_of, registry_of, transfers_of
+from chainframe.schemas import CHAIN_BLOCKS
 from chainframe.sources.tables import ChainTables
 
 
@@ -101,13 +103,42 @@ def test_rollup_job_inventory_matches_single_rollups(spark, sf):
         assert inventory[("group_2_day", r["network"])] == r["count"]
 
 
-def test_resume_twice_changes_nothing(spark, sf, run_dir):
+def test_resume_again_changes_nothing_with_late_headers(spark, sf, run_dir):
     t = ChainTables(spark, sf)
-    heads = t.chain_blocks.groupBy("network").agg(F.max("number").alias("head_block"))
-    first = run_resume(spark, t.balance_checkpoint, deltas_of(t), heads, run_dir, version=1)
-    rows = sorted(map(tuple, first.collect()))
-    again = run_resume(spark, t.balance_checkpoint, deltas_of(t), heads, run_dir, version=2)
-    assert sorted(map(tuple, again.collect())) == rows
+    newest = t.chain_blocks.groupBy("network").agg((F.max("number") - F.count("*") / 10).alias("cut"))
+    early = t.chain_blocks.join(newest, "network").where(F.col("number") < F.col("cut")).drop("cut")
+    held = tr.balance_deltas(tr.transfers(t.chain_logs, early, registry_of(t), t.transfer_topic()))
+    first = sorted(map(tuple, run_resume(spark, t.balance_checkpoint, held, run_dir, version=1).collect()))
+    assert sorted(map(tuple, run_resume(spark, t.balance_checkpoint, held, run_dir, version=2).collect())) == first
+    assert sorted(map(tuple, run_resume(spark, t.balance_checkpoint, deltas_of(t), run_dir, version=3).collect())) == first
+
+
+def test_audit_covers_a_network_without_a_closed_day(spark):
+    rows = [(bytes([i]) * 32, "young", i, 1772323200 + 3600 * i) for i in range(20)]
+    headers = spark.createDataFrame([r + (None,) * 11 for r in rows], CHAIN_BLOCKS)
+    tables = blocks.rollups_from_base(blocks.rollup_base(headers), blocks.bk.heads(headers))
+    report = quality.audit_report(tables, blocks.bk.block_times(headers), headers.select("network").distinct()).collect()
+    assert len(report) == len({(r["check"], r["table"]) for r in report}) == 46
+    assert {r["rows"] for r in report if r["table"] == "stats_day"} == {0}
+
+
+def test_holder_changes_of_a_small_ledger(spark):
+    day = 86400
+    moves = [("a", 0, 5), ("b", 0, 5), ("b", 10, -5), ("a", day, -5), ("c", day, 5), ("c", 3 * day, -5), ("d", day, -1)]
+    deltas = spark.createDataFrame([("n", b"t", who.encode(), s, d) for who, s, d in moves],
+                                   "network string, token binary, account binary, s long, delta long")
+    deltas = deltas.withColumn("timestamp", F.timestamp_seconds("s")).withColumn("delta", F.col("delta").cast("decimal(38,0)"))
+    heads = spark.createDataFrame([("n", 3 * day)], "network string, head_time long")
+    got = {(bytes(r["address"]), r["day"].day, r["became_holder"], int(r["balance"]))
+           for r in token_balance_changes(deltas, heads).collect()}
+    assert got == {(b"a", 1, True, 5), (b"a", 2, False, 0), (b"c", 2, True, 5)}
+
+
+def test_composed_job_runs_again_into_the_same_folder(spark, sf, run_dir):
+    first = sorted(map(tuple, ledger.composed_wallet_balances(spark, sf, run_dir).collect()))
+    records = spark.read.parquet(f"{run_dir}/balances/transfer_record").count()
+    assert sorted(map(tuple, ledger.composed_wallet_balances(spark, sf, run_dir).collect())) == first
+    assert spark.read.parquet(f"{run_dir}/balances/transfer_record").count() == records
 
 
 def test_top_holders_keep_ties(spark, sf):

@@ -3,14 +3,16 @@ boundaries, across a stop and restart, with repeated deliveries across batches
 and with a replayed batch."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from chainframe.plans import blocks, ledger, transfers
+from chainframe.plans import blocks, ledger, streams, transfers
 from chainframe.operators.transfers import TRANSFER_COLUMNS
 from chainframe.plans.transfers import run_transfer_index
 from chainframe.schemas import CHAIN_BLOCKS, CHAIN_LOGS
+from chainframe.sources.store import VersionedTable
 from chainframe.streaming import blocks as sb
 from chainframe.streaming import ledger as sl
 from chainframe.streaming import transfers as st
@@ -116,11 +118,33 @@ def test_balance_streams_from_upstream_tables(spark, odd_root, run_dir):
     # re-deliver the upstream transfers as several files, some rows twice
     redelivered = f"{run_dir}/transfers"
     write_parts(spark, upstream.unionByName(upstream.where(F.col("log_index") % 3 == 0)), redelivered, 4, seed=5)
-    wallet = sl.stream_wallet_balances(spark, redelivered, f"{run_dir}/wb", max_files_per_trigger=1)
+    wallet = sl.stream_wallet_balances(spark, sl.entity_feed(spark, redelivered, 1), f"{run_dir}/wb")
     want = ledger.composed_wallet_balances(spark, odd_root)
     same(wallet, want)
-    accounts = sl.stream_first_seen(spark, redelivered, up["token"], f"{run_dir}/fs", max_files_per_trigger=1)
-    same(accounts, transfers.accounts_first_seen(spark, odd_root))
     composed = sl.stream_composed_balances(spark, redelivered, up["token"], f"{run_dir}/cb", max_files_per_trigger=1)
     same(composed["wallet_balance"], want)
     same(composed["transfer_record"], transfers.transfer_records(spark, odd_root))
+
+
+def test_balance_streams_resume_over_a_growing_feed(spark, odd_root, feed, run_dir):
+    root = Path(run_dir) / "root"
+    (root / "chain_logs.parquet").mkdir(parents=True)
+    for name in ("chain_blocks", "token_config", "event_topics"):
+        shutil.copy(f"{odd_root}/{name}.parquet", root)
+    files = sorted(Path(f"{feed}/chain_logs.parquet").glob("*.parquet"))
+    for part in (files[:2], files[2:]):
+        for file in part:
+            shutil.copy(file, root / "chain_logs.parquet")
+        wallets = streams.stream_wallet_balances(spark, str(root), out=f"{run_dir}/wallets", max_files_per_trigger=1)
+        accounts = streams.stream_first_seen_accounts(spark, str(root), out=f"{run_dir}/accounts")
+        composed = streams.stream_composed_balances(spark, str(root), out=f"{run_dir}/composed")
+    want = ledger.composed_wallet_balances(spark, odd_root)
+    same(wallets, want)
+    same(composed, want)
+    same(accounts, transfers.accounts_first_seen(spark, odd_root))
+
+
+def test_networks_named_like_numbers_stay_text(spark, run_dir):
+    table = VersionedTable(spark, f"{run_dir}/t", ["network"], partition_by=["network"])
+    table.write(spark.createDataFrame([("1", 1), ("01", 2)], "network string, n int"), 0)
+    assert {tuple(r) for r in table.read().select("network", "n").collect()} == {("1", 1), ("01", 2)}
