@@ -16,7 +16,7 @@ _SALTS = 32
 _SPACES = {c: " " for c in range(9, 14)}
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "signature long, lines array<struct<line: long, words: long>>")
+            "lines array<struct<line: long, words: long>>")
 
 
 def measure(text: str | None) -> tuple:
@@ -44,7 +44,6 @@ def measure(text: str | None) -> tuple:
     hashes = word_hashes(list(lines)).view(np.int64).tolist()
     return (n, sum(len(w) for w in text.translate(_SPACES).split(" ")),
             len(data) - len(data.translate(None, _SYMBOLS)), copies, int((np.cumsum(repeated) > 0).sum()),
-            int(windows.min().view(np.int64)) if len(windows) else 0,
             [{"line": h, "words": w} for h, w in zip(hashes, lines.values())])
 
 
@@ -54,9 +53,8 @@ def quality_rules(docs: DataFrame, host: str = "source", max_documents: int = 10
 
     A line (lower-cased, spaces merged, numbers made equal) is boilerplate when
     more than ``max_documents`` different documents of one host carry it.
-    Copies of a document are one document here: documents count by the smallest
-    hash of their three-word windows, and those sharing a line must mostly
-    differ in it, so a page copied a thousand times is left to deduplication.
+    Exact copies of a text are one document here, so a page copied a thousand
+    times is left to deduplication; texts that differ anywhere count each.
     Without its boilerplate lines a document must keep ``min_left`` of its words.
 
     Null texts are empty and fail; a null host is a host of its own; repeated
@@ -65,16 +63,17 @@ def quality_rules(docs: DataFrame, host: str = "source", max_documents: int = 10
     @F.pandas_udf(MEASURES)
     def measures(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure(t) for t in texts], columns=[
-            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "signature", "lines"])
+            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
 
     measured = stored(docs.select("doc_id", F.col(host).alias("host"), row_key("doc_id", "text", host).alias("row_key"),
-                                  measures("text").alias("m")).select("doc_id", "host", "row_key", "m.*"), "measures")
-    lines = (measured.withColumn("host", F.xxhash64(F.coalesce("host", F.lit("")), F.col("host").isNull()))
-             .select("row_key", "host", "signature", F.explode("lines").alias("l"))
-             .select("row_key", "host", "signature", "l.*"))
-    common = (lines.groupBy("host", "line", "signature").agg(F.count("*").alias("copies"))
-              .groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("copies").alias("copies"))
-              .where((F.col("documents") > max_documents) & (4 * F.col("documents") >= F.col("copies")))
+                                  F.xxhash64("text").alias("signature"), measures("text").alias("m"))
+                      .select("doc_id", "host", "row_key", "signature", "m.*"), "measures")
+    hosted = measured.withColumn("host", F.xxhash64(F.coalesce("host", F.lit("")), F.col("host").isNull()))
+    lines = hosted.select("row_key", "host", F.explode("lines").alias("l")).select("row_key", "host", "l.*")
+    common = (hosted.select("host", "signature", "lines").dropDuplicates(["host", "signature"])
+              .select("host", F.explode("lines.line").alias("line"))
+              .groupBy("host", "line").agg(F.count("*").alias("documents"))
+              .where(F.col("documents") > max_documents)
               .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")))
     removed = (lines.withColumn("salt", F.pmod("row_key", F.lit(_SALTS)).cast("int"))
                .join(common, ["host", "line", "salt"], "left_semi")
