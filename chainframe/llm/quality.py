@@ -19,6 +19,10 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
             "lines array<struct<line: long, words: long>>")
 
 
+def _line_name(parts: list[bytes]) -> bytes:
+    return _DIGITS.sub(b"0", b" ".join(parts).lower())
+
+
 def measure(text: str | None) -> tuple:
     """The statistics of one text, and its distinct normalised lines with the words each takes up."""
     text = text or ""
@@ -39,7 +43,7 @@ def measure(text: str | None) -> tuple:
             continue
         copies += line in seen
         seen.add(line)
-        name = _DIGITS.sub(b"0", b" ".join(parts).lower())
+        name = _line_name(parts)
         lines[name] = lines.get(name, 0) + len(parts)
     hashes = word_hashes(list(lines)).view(np.int64).tolist()
     return (n, sum(len(w) for w in text.translate(_SPACES).split(" ")),
@@ -47,9 +51,19 @@ def measure(text: str | None) -> tuple:
             [{"line": h, "words": w} for h, w in zip(hashes, lines.values())])
 
 
+def without_lines(text: str, names: set[int]) -> str:
+    """The text without the lines whose normalised form has one of these hashes."""
+    lines = text.split("\n")
+    hashes = word_hashes([_line_name(line.encode("utf-8", "replace").split()) for line in lines]).view(np.int64).tolist()
+    return "\n".join(line for line, h in zip(lines, hashes) if h not in names)
+
+
 def quality_rules(docs: DataFrame, host: str = "source", max_documents: int = 100, min_left: float = 0.5,
                   min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
-    """Statistics and verdict of every document: ``doc_id, row_key``, the measures, ``base_failed`` and ``kept``.
+    """Every document without its boilerplate lines, with its ``row_key``, the measures, ``base_failed`` and ``kept``.
+
+    All columns of ``docs`` stay; ``text`` lacks the boilerplate, and the
+    measures are those of the text as it came.
 
     A line (lower-cased, spaces merged, numbers made equal) is boilerplate when
     more than ``max_documents`` different documents of one host carry it.
@@ -65,9 +79,9 @@ def quality_rules(docs: DataFrame, host: str = "source", max_documents: int = 10
         return pd.DataFrame([measure(t) for t in texts], columns=[
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
 
-    measured = stored(docs.select("doc_id", F.col(host).alias("host"), row_key("doc_id", "text", host).alias("row_key"),
+    measured = stored(docs.select(F.col(host).alias("host"), row_key("doc_id", "text", host).alias("row_key"),
                                   F.xxhash64("text").alias("signature"), measures("text").alias("m"))
-                      .select("doc_id", "host", "row_key", "signature", "m.*"), "measures")
+                      .select("host", "row_key", "signature", "m.*").dropDuplicates(["row_key"]), "measures")
     hosted = measured.withColumn("host", F.xxhash64(F.coalesce("host", F.lit("")), F.col("host").isNull()))
     lines = hosted.select("row_key", "host", F.explode("lines").alias("l")).select("row_key", "host", "l.*")
     common = (hosted.select("host", "signature", "lines").dropDuplicates(["host", "signature"])
@@ -77,12 +91,18 @@ def quality_rules(docs: DataFrame, host: str = "source", max_documents: int = 10
               .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")))
     removed = (lines.withColumn("salt", F.pmod("row_key", F.lit(_SALTS)).cast("int"))
                .join(common, ["host", "line", "salt"], "left_semi")
-               .groupBy("row_key").agg(F.sum("words").alias("removed"), F.countDistinct("line").alias("lines_removed")))
-    removed = removed.join(measured.groupBy("row_key").agg(F.count("*").alias("rows")), "row_key").select(
-        "row_key", (F.col("removed") / F.col("rows")).cast("long").alias("n_removed_words"), "lines_removed")
+               .groupBy("row_key").agg(F.sum("words").alias("n_removed_words"), F.collect_list("line").alias("boilerplate")))
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, names: pd.Series) -> pd.Series:
+        return pd.Series([None if n is None else without_lines(t, set(n)) for t, n in zip(texts, names)], dtype=object)
+
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (measured.drop("lines", "signature", "host").join(removed, "row_key", "left")
-            .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
-            .withColumn("lines_removed", F.coalesce("lines_removed", F.lit(0)))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("n_words") - F.col("n_removed_words") >= min_left * F.col("n_words"))))
+    verdicts = (measured.drop("lines", "signature", "host").join(removed, "row_key", "left")
+                .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
+                .withColumn("lines_removed", F.coalesce(F.array_size("boilerplate"), F.lit(0)).cast("long"))
+                .withColumn("base_failed", failed)
+                .withColumn("kept", ~failed & (F.col("n_words") - F.col("n_removed_words") >= min_left * F.col("n_words"))))
+    affected = F.when(F.col("boilerplate").isNotNull(), F.col("text"))
+    return (docs.withColumn("row_key", row_key("doc_id", "text", host)).join(verdicts, "row_key")
+            .withColumn("text", F.coalesce(cleaned(affected, "boilerplate"), "text")).drop("boilerplate"))

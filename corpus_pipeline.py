@@ -13,10 +13,9 @@ from chainframe.llm.text import row_key, stored, table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    rejected = quality_rules(docs).where(~F.col("kept")).select("row_key").distinct()
-    return (docs.withColumn("row_key", row_key("doc_id", "text", "source"))
-            .join(rejected, "row_key", "left_anti").select(*docs.columns))
+    """Documents that the quality rules keep, without their boilerplate lines."""
+    kept = quality_rules(docs).where("kept")
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
