@@ -23,11 +23,17 @@ PHRASES = {
 #: Licence wording by label. ``<<opt>>...<</opt>>`` may be missing; ``<<any:n>>`` stands for up to n words.
 TEMPLATES = {
     "gpl-notice": "this <<any:3>> is licensed under the gnu general public license <<opt>>version <<any:2>><</opt>>",
+    "gpl-grant": "<<opt>>this <<any:3>> is free software<</opt>> you can redistribute it and or modify it under the terms of "
+                 "the gnu general public license as published by the free software foundation <<opt>>either<</opt>> "
+                 "version <<any:1>> of the license <<opt>>or at your option any later version<</opt>>",
     "apache-notice": "licensed under the apache license <<opt>>version 2 0<</opt>>",
     "cc-by-notice": "<<opt>>this work is<</opt>> licensed under <<opt>>a<</opt>> cc by <<opt>>4 0<</opt>>",
+    "cc-by-grant": "<<opt>>this work is<</opt>> licensed under <<opt>>a<</opt>> <<opt>>the<</opt>> creative commons attribution "
+                   "<<any:2>> international license",
     "mit-notice": "<<opt>>released<</opt>> under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this <<any:6>> to deal "
-                 "in the software without restriction",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this "
+                 "software <<opt>>and associated documentation files<</opt>> <<opt>>the software<</opt>> to deal in the "
+                 "software without restriction",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
                  "provided that the following conditions are met",
 }
