@@ -232,3 +232,18 @@ def untracked_transfer_contracts(logs: DataFrame, registry: DataFrame, topic: by
         F.max("block_number").alias("last_block"),
         F.count_if(~below_1e38("data")).alias("oversized"),
     )
+
+
+def wide_wallet_balances(logs: DataFrame, topic: bytes) -> DataFrame:
+    """Exact signed balance of every wallet at every contract with decodable Transfer logs.
+
+    Each transfer credits its receiver and debits its sender in four 64-bit
+    places that add up on their own; a busy wallet is pre-summed in every task.
+    """
+    sides = F.explode(F.array(F.struct(topic_address("topic1").alias("address"), F.lit(-1).alias("sign")),
+                              F.struct(topic_address("topic2").alias("address"), F.lit(1).alias("sign"))))
+    moves = well_formed_transfer_logs(logs, topic).select(
+        "network", F.col("address").alias("token"), "block_number", "data", sides.alias("_side"))
+    sums = moves.groupBy("network", "token", F.col("_side.address").alias("address")).agg(
+        F.max("block_number").alias("last_updated_block"), *limb_sums("data", sign=F.col("_side.sign")))
+    return sums.select("network", "token", "address", carry_limbs().alias("balance"), "last_updated_block")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainframe.operators import blocks as bk
-from chainframe.operators import quality
+from chainframe.operators import forks, quality
 from chainframe.operators.rollup import add_cumulative, bucket_rows, finish, keep_closed, merge_buckets
 from chainframe.schemas import INTERVALS
 from chainframe.session import work_dir
@@ -247,6 +247,14 @@ def reorg_candidates(spark: SparkSession, root: str) -> DataFrame:
     return bk.reorg_candidates(_tables(spark, root).chain_heads)
 
 
+def canonical_chain(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the canonical headers and the orphaned ones, in folders of their own, and return both."""
+    out = out or work_dir(spark, "canonical_chain")
+    chain = forks.canonical_chain(_tables(spark, root).chain_heads, os.path.join(out, "steps"))
+    write_table(chain, os.path.join(out, "header"), ["canonical"])
+    return spark.read.schema(chain.schema).parquet(os.path.join(out, "header")).select(*chain.columns)
+
+
 def block_interval_stats(spark: SparkSession, root: str) -> DataFrame:
     return bk.block_interval_stats(bk.block_entities(_tables(spark, root).chain_blocks))
 

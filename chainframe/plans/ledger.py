@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainframe.functions.keys import wallet_key
-from chainframe.operators import activity, balances
+from chainframe.operators import activity, balances, holdings
 from chainframe.operators import blocks as bk
 from chainframe.operators import transfers as tr
-from chainframe.plans.transfers import deltas_of, registry_of, run_transfer_index, transfers_of
+from chainframe.operators.tracing import trace_funds
+from chainframe.plans.transfers import deltas_of, kept_transfers, registry_of, run_transfer_index, transfers_of
 from chainframe.session import work_dir
 from chainframe.sources.store import VersionedTable, path_exists, write_table
 from chainframe.sources.tables import ChainTables
@@ -195,3 +196,27 @@ def token_summary(spark: SparkSession, root: str) -> DataFrame:
     transfers_df = transfers_of(t)
     return activity.token_summary(transfers_df, registry_of(t),
                                   balances.wallet_balances(tr.balance_deltas(transfers_df)))
+
+
+def open_token_lots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Received transfers that wallets still hold in full or part, first in, first out."""
+    return holdings.open_lots(kept_transfers(_tables(spark, root), out or work_dir(spark, "open_token_lots")))
+
+
+def time_weighted_balances(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Average balance of each wallet from ``start`` up to ``end``, weighted by time.
+
+    Without them, a network's period runs from the first moment of its first
+    day with a block to that of its last.
+    """
+    t = _tables(spark, root)
+    periods = holdings.whole_days(t.chain_blocks)
+    for name, instant in (("start", start), ("end", end)):
+        if instant is not None:
+            periods = periods.withColumn(name, F.lit(int(instant.timestamp())).cast("long"))
+    return holdings.time_weighted_balances(transfers_of(t), periods)
+
+
+def funds_trace(spark: SparkSession, root: str, seeds: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Wallets that funds of ``seeds(network, address)`` can have reached; by default each network's first sender."""
+    return trace_funds(transfers_of(_tables(spark, root)), out or work_dir(spark, "funds_trace"), seeds)

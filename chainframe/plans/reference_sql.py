@@ -580,6 +580,98 @@ FROM p
 """
 
 # Query name -> reference SQL, for the queries whose result the SQL states exactly.
+DECODE_KNOWN_EVENTS_SQL = """
+WITH ulogs AS (SELECT DISTINCT ON (network, block_number, log_index) * FROM chain_logs),
+shaped AS (
+    SELECT l.*, e.name AS event, e.indexed_inputs AS k, hex(l.data) AS hx, [hex(topic1), hex(topic2), hex(topic3)] AS topics,
+           list_filter(string_split(regexp_extract(signature, '[(](.*)[)]', 1), ','), lambda t: t <> '') AS types
+    FROM ulogs l JOIN event_topics e ON l.topic0 = e.topic0
+    WHERE e.data_words IS NOT NULL AND octet_length(l.data) = 32 * e.data_words
+), fitting AS (
+    SELECT * FROM shaped
+    WHERE len(list_filter(topics, lambda t: t IS NOT NULL)) = k
+      AND len(list_filter(topics[1:k], lambda t: len(t) = 64)) = k
+), inputs AS (
+    SELECT *, unnest(range(len(types))) AS i FROM fitting
+), raws AS (
+    SELECT *, types[i + 1] AS type, CASE WHEN i < k THEN topics[i + 1] ELSE substr(hx, 1 + 64 * (i - k), 64) END AS raw FROM inputs
+)
+SELECT network, block_number, log_index, CAST(i AS INTEGER) AS position, address, event, type,
+       CASE WHEN starts_with(type, 'uint') THEN CAST(
+                list_reduce(range(128), lambda acc, i: acc + acc, ('0x' || substr(raw, 1, 32))::UHUGEINT::BIGNUM)
+                + ('0x' || substr(raw, 33, 32))::UHUGEINT::BIGNUM AS VARCHAR)
+            WHEN type = 'address' THEN '0x' || lower(substr(raw, 25)) ELSE '0x' || lower(raw) END AS value
+FROM raws
+"""
+
+WIDE_WALLET_BALANCES_SQL = TRANSFERS_CTE + """
+, sides AS (
+    SELECT network, address AS token, to_address AS address, block_number, uint256 AS change FROM decoded WHERE well_formed
+    UNION ALL
+    SELECT network, address, from_address, block_number, -uint256 FROM decoded WHERE well_formed
+)
+SELECT network, token, address, CAST(sum(change) AS VARCHAR) AS balance, max(block_number) AS last_updated_block
+FROM sides GROUP BY network, token, address
+"""
+
+TOKEN_APPROVALS_SQL = TRANSFERS_CTE + """
+, latest AS (
+    SELECT DISTINCT ON (l.network, l.address, substr(hex(topic1), 25), substr(hex(topic2), 25))
+           l.*, unhex(substr(hex(topic1), 25)) AS owner, unhex(substr(hex(topic2), 25)) AS spender, hex(data) AS hx
+    FROM ulogs l JOIN registry r ON l.network = r.network AND l.address = r.address AND l.block_number >= r.start_block
+    WHERE l.topic0 = (SELECT topic0 FROM event_topics WHERE name = 'Approval') AND octet_length(topic1) = 32
+      AND octet_length(topic2) = 32 AND topic3 IS NULL AND octet_length(data) = 32
+    ORDER BY l.block_number DESC, l.log_index DESC
+), held AS (
+    SELECT network, token, account, sum(delta) AS balance FROM deltas GROUP BY network, token, account
+), valued AS (
+    SELECT l.*, greatest(coalesce(balance, 0), 0)::DECIMAL(38,0) AS held,
+           list_reduce(range(128), lambda acc, i: acc + acc, ('0x' || substr(hx, 1, 32))::UHUGEINT::BIGNUM)
+           + ('0x' || substr(hx, 33, 32))::UHUGEINT::BIGNUM AS value
+    FROM latest l LEFT JOIN held h ON h.network = l.network AND h.token = l.address AND h.account = l.owner
+    WHERE hx <> repeat('0', 64)
+)
+SELECT network, address AS token, owner, spender, CAST(value AS VARCHAR) AS value, block_number, log_index,
+       CASE WHEN len(CAST(value AS VARCHAR)) > 38 THEN held
+            ELSE least(CAST(CAST(value AS VARCHAR) AS DECIMAL(38,0)), held) END AS exposed
+FROM valued
+"""
+
+CANONICAL_CHAIN_SQL = """
+WITH RECURSIVE headers AS (SELECT DISTINCT ON (network, hash) network, hash, number, parent_hash, seen_at FROM chain_heads),
+chain AS (
+    SELECT * FROM (SELECT DISTINCT ON (network) network, hash, number, parent_hash FROM headers
+                   ORDER BY number DESC, seen_at, hash)
+    UNION ALL
+    SELECT p.network, p.hash, p.number, p.parent_hash
+    FROM chain c JOIN headers p ON p.network = c.network AND p.hash = c.parent_hash AND p.number = c.number - 1
+), orphans AS (
+    SELECT h.network, h.hash, h.number, h.parent_hash FROM headers h ANTI JOIN chain c ON h.network = c.network AND h.hash = c.hash
+), walk AS (
+    SELECT network, hash, number, parent_hash AS up, number - 1 AS at FROM orphans
+    UNION ALL
+    SELECT w.network, w.hash, w.number, o.parent_hash, w.at - 1
+    FROM walk w JOIN orphans o ON o.network = w.network AND o.hash = w.up AND o.number = w.at
+), met AS (
+    SELECT w.network, w.hash, w.at AS fork_number FROM walk w JOIN chain c ON c.network = w.network AND c.hash = w.up AND c.number = w.at
+)
+SELECT h.network, h.hash, h.number, c.hash IS NOT NULL AS canonical, m.fork_number
+FROM headers h LEFT JOIN chain c ON c.network = h.network AND c.hash = h.hash
+LEFT JOIN met m ON m.network = h.network AND m.hash = h.hash
+"""
+
+OPEN_TOKEN_LOTS_SQL = TRANSFERS_CTE + """
+, moved AS (SELECT * FROM transfers WHERE value > 0 AND from_address <> to_address),
+sent AS (SELECT network, token, from_address AS address, sum(value) AS sent FROM moved GROUP BY ALL),
+lots AS (
+    SELECT *, sum(value) OVER (PARTITION BY network, token, to_address ORDER BY id) AS so_far FROM moved
+)
+SELECT l.network, id, l.token, to_address AS address, timestamp, block_number, value,
+       CAST(least(value, so_far - coalesce(sent, 0)) AS DECIMAL(38,0)) AS remaining
+FROM lots l LEFT JOIN sent s ON s.network = l.network AND s.token = l.token AND s.address = l.to_address
+WHERE so_far > coalesce(sent, 0)
+"""
+
 BY_QUERY = {
     "token_registry": TOKEN_REGISTRY_SQL,
     "erc20_transfer_index": ERC20_TRANSFER_INDEX_SQL,
@@ -633,4 +725,9 @@ BY_QUERY = {
     "chain_continuity_check": CHAIN_CONTINUITY_CHECK_SQL,
     "block_interval_stats": BLOCK_INTERVAL_STATS_SQL,
     "block_producer_share": BLOCK_PRODUCER_SHARE_SQL,
+    "decode_known_events": DECODE_KNOWN_EVENTS_SQL,
+    "wide_wallet_balances": WIDE_WALLET_BALANCES_SQL,
+    "token_approvals": TOKEN_APPROVALS_SQL,
+    "canonical_chain": CANONICAL_CHAIN_SQL,
+    "open_token_lots": OPEN_TOKEN_LOTS_SQL,
 }

@@ -12,7 +12,7 @@ from chainframe.operators import activity, balances, transfers as tr
 from chainframe.operators.blocks import heads
 from chainframe.session import work_dir
 from chainframe.sources.registry import rejected_config_lines, token_registry
-from chainframe.sources.store import append_immutable, write_table
+from chainframe.sources.store import append_immutable, stored, write_table
 from chainframe.sources.tables import ChainTables
 
 
@@ -29,6 +29,11 @@ def transfers_of(t: ChainTables) -> DataFrame:
     return tr.transfers(t.chain_logs, t.chain_blocks, registry_of(t), t.transfer_topic())
 
 
+def kept_transfers(t: ChainTables, out: str) -> DataFrame:
+    """The transfer table stored once under ``out``, for jobs that read it several times."""
+    return stored(transfers_of(t), os.path.join(out, "transfer"))
+
+
 def deltas_of(t: ChainTables) -> DataFrame:
     return tr.balance_deltas(transfers_of(t))
 
@@ -61,10 +66,10 @@ def run_transfer_index(spark: SparkSession, root: str, out: str) -> dict[str, st
     )
     write_table(staged, paths["transfer_log"], partition_by=["status"])
 
-    stored = spark.read.parquet(paths["transfer_log"])
-    transfers_df = stored_transfers(stored)
+    log = spark.read.parquet(paths["transfer_log"])
+    transfers_df = stored_transfers(log)
     write_table(transfers_df, paths["transfer"])
-    write_table(stored.where(F.col("status") == "quarantine").select(
+    write_table(log.where(F.col("status") == "quarantine").select(
         "network", "block_number", "log_index", "address", "tx_hash", "reason",
         "topic1", "topic2", "topic3", "data"), paths["quarantine"])
 
@@ -72,7 +77,7 @@ def run_transfer_index(spark: SparkSession, root: str, out: str) -> dict[str, st
     deltas = tr.balance_deltas(transfer_table)
     write_table(deltas, paths["transfer_data"])
     write_table(tr.accounts_first_seen(transfer_table), paths["account"])
-    write_table(tr.active_tokens(stored), paths["token"])
+    write_table(tr.active_tokens(log), paths["token"])
     bucket_heads = heads(t.chain_blocks)
     write_table(activity.transfer_stats(transfer_table, bucket_heads), paths["transfer_stats"], ["interval"])
     write_table(balances.account_balance_history(spark.read.parquet(paths["transfer_data"]), bucket_heads),
@@ -89,9 +94,9 @@ def extend_transfer_tables(spark: SparkSession, root: str, out: str) -> dict[str
     return paths
 
 
-def stored_transfers(stored: DataFrame) -> DataFrame:
+def stored_transfers(log: DataFrame) -> DataFrame:
     """Transfer rows from the staged candidate table."""
-    ok = stored.where(F.col("status") == "transfer")
+    ok = log.where(F.col("status") == "transfer")
     return ok.select(
         "network", series_id("block_number", "log_index").alias("id"),
         F.timestamp_seconds("block_time").alias("timestamp"),
@@ -177,6 +182,12 @@ def wide_token_totals(spark: SparkSession, root: str) -> DataFrame:
     return tr.wide_token_totals(t.chain_logs, t.transfer_topic())
 
 
+def wide_wallet_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Exact balances at every contract, configured or not, of any number of digits."""
+    t = _tables(spark, root)
+    return tr.wide_wallet_balances(t.chain_logs, t.transfer_topic())
+
+
 def untracked_transfer_contracts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return tr.untracked_transfer_contracts(t.chain_logs, registry_of(t), t.transfer_topic())

@@ -48,6 +48,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, so that later steps start from the stored rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, path))
+
+
 def append_immutable(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append rows whose key is not stored yet; a stored key is never rewritten.
 

@@ -72,27 +72,15 @@ def test_scaled_string_places_the_point_exactly(spark):
     assert got == {i: s for i, (_, _, s) in enumerate(cases)}
 
 
-def test_decode_events_reads_topics_then_data_words(spark):
-    from chainframe.operators.events import decode_events, filter_contract, signature_types
-
-    assert signature_types("Approval(address,address,uint256)") == ["address", "address", "uint256"]
-    owner, spender, token = bytes([1] * 20), bytes([2] * 20), bytes([9] * 20)
-    t0 = bytes([7] * 32)
-    # Made-up topic table and logs for the test; the second log has a short data word.
-    topics = spark.createDataFrame(
-        [(bytearray(t0), "Approval", "Approval(address,address,uint256)", 2, 1)],
-        "topic0 binary, name string, signature string, indexed_inputs int, data_words int")
-    logs = spark.createDataFrame([
-        ("n", 1, 0, bytearray(token), bytearray(32), bytearray(t0), bytearray(12) + bytearray(owner),
-         bytearray(12) + bytearray(spender), None, word(10 ** 40)),
-        ("n", 1, 1, bytearray(token), bytearray(32), bytearray(t0), bytearray(12) + bytearray(owner),
-         bytearray(12) + bytearray(spender), None, bytearray(16)),
-        ("n", 1, 2, bytearray(20), bytearray(32), bytearray(t0), None, None, None, word(5)),
-    ], "network string, block_number long, log_index int, address binary, tx_hash binary, topic0 binary, "
-       "topic1 binary, topic2 binary, topic3 binary, data binary")
-    got = {r["log_index"]: r["args"] for r in decode_events(logs, topics, "Approval").collect()}
-    assert bytes(got[0]["arg0"]) == owner and bytes(got[0]["arg1"]) == spender
-    assert got[0]["arg2"] is None
-    assert got[1]["arg2"] is None
-    assert got[2]["arg0"] is None and got[2]["arg2"] == Decimal(5)
-    assert filter_contract(logs, token).count() == 2
+def test_signed_sums_equal_python_integers(spark):
+    # Credits and debits of one to four copies of each value, so totals fall on both sides of zero and of 2^256.
+    rows = [(g, sign, word(v)) for g in range(12) for i, v in enumerate(EDGE_VALUES)
+            for sign in [1] * ((g + i) % 4) + [-1] * ((g * i) % 5)]
+    rows += [(99, 1, word(2 ** 255)), (99, -1, word(2 ** 255)), (98, -1, word(1))]
+    df = spark.createDataFrame(rows, "g int, sign int, w binary")
+    sums = df.groupBy("g").agg(*limb_sums("w", sign=F.col("sign"))).select("g", carry_limbs().alias("t"))
+    want = {}
+    for g, sign, w in rows:
+        want[g] = want.get(g, 0) + sign * int.from_bytes(bytes(w), "big")
+    assert {r["g"]: r["t"] for r in sums.collect()} == {g: str(v) for g, v in want.items()}
+    assert any(v < -2 ** 256 for v in want.values())

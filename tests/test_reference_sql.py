@@ -7,7 +7,7 @@ repeated rows, repeated keys).
 
 import pytest
 
-from chainframe.plans import blocks, ledger, reference_sql, transfers
+from chainframe.plans import blocks, events, ledger, reference_sql, transfers
 from tests.compare import diff_rows, duck_connection, duck_rows, spark_rows
 
 QUERIES = {
@@ -63,6 +63,11 @@ QUERIES = {
     "chain_continuity_check": blocks.chain_continuity_check,
     "block_interval_stats": blocks.block_interval_stats,
     "block_producer_share": blocks.block_producer_share,
+    "decode_known_events": events.decode_known_events,
+    "wide_wallet_balances": transfers.wide_wallet_balances,
+    "token_approvals": events.token_approvals,
+    "canonical_chain": blocks.canonical_chain,
+    "open_token_lots": ledger.open_token_lots,
 }
 
 
