@@ -136,9 +136,18 @@ def audit_report(tables: dict[str, DataFrame], block_time_table: DataFrame, netw
         F.coalesce("violations", F.lit(0)).alias("violations"), F.coalesce("passed", F.lit(True)).alias("passed"))
 
 
-# The twelve write-time constraints: (constraint, table, predicate that must hold).
+def first_numbers(blocks: DataFrame) -> DataFrame:
+    """Each network's lowest block number, ``first_number``: chains may start mid-history."""
+    return blocks.where(F.col("network").isNotNull()).groupBy("network").agg(F.min("number").alias("first_number"))
+
+
 def constraint_rules() -> list[tuple[str, str, Column]]:
-    g3 = _c("group_3").cast("long")
+    """The twelve write-time constraints: (constraint, table, predicate that must hold).
+
+    Lifetime totals of a group start at its first member: the lowest number
+    from the network's ``first_number`` up that belongs to the group.
+    """
+    start = _c("first_number") + F.pmod(_c("group_3") - _c("first_number"), F.lit(1000))
     rules = []
     for interval in ("hour", "day"):
         t = f"stats_{interval}"
@@ -149,10 +158,10 @@ def constraint_rules() -> list[tuple[str, str, Column]]:
     for t in ("group_1_hour", "group_2_hour", "group_3_hour", "groups_hour"):
         rules.append((f"{t}_first_last", t, _c("first") <= _c("last")))
     rules.append(("groups_hour_total_min_max", "groups_hour",
-                  (_c("total_min") == g3) & (_c("total_max") == _c("max"))
-                  & (_c("total_first") == g3) & (_c("total_last") == _c("max"))))
+                  (_c("total_min") == start) & (_c("total_max") == _c("max"))
+                  & (_c("total_first") == start) & (_c("total_last") == _c("max"))))
     rules.append(("groups_hour_total_count_sum", "groups_hour",
-                  _c("total_sum") * 2 == (_c("total_count") * (g3 * 2 + (_c("total_count") - 1) * 1000))
+                  _c("total_sum") * 2 == (_c("total_count") * (start * 2 + (_c("total_count") - 1) * 1000))
                   .cast("decimal(38,0)")))
     order = ["stats_hour_min_first", "stats_day_min_first", "stats_hour_max_last", "stats_day_max_last",
              "stats_hour_sum", "stats_day_sum", "group_1_hour_first_last", "group_2_hour_first_last",
@@ -163,12 +172,16 @@ def constraint_rules() -> list[tuple[str, str, Column]]:
 
 
 def constraint_report(tables: dict[str, DataFrame], networks: DataFrame) -> DataFrame:
-    """(network, constraint, table, violations, passed) for the twelve constraints; null checks pass."""
+    """(network, constraint, table, violations, passed) for the constraints on ``tables``; null checks pass.
+
+    ``networks(network, first_number)`` holds one row per network.
+    """
     out = None
-    rules = constraint_rules()
+    rules = [r for r in constraint_rules() if r[1] in tables]
     for table in dict.fromkeys(t for _, t, _ in rules):
         mine = [(n, p) for n, t, p in rules if t == table]
-        agg = tables[table].groupBy("network").agg(*[F.count_if(~p).alias(n) for n, p in mine])
+        agg = (tables[table].join(F.broadcast(networks), on="network").groupBy("network")
+               .agg(*[F.count_if(~p).alias(n) for n, p in mine]))
         full = networks.join(agg, on="network", how="left")
         part = full.select("network", F.explode(F.array(*[
             F.struct(F.lit(n).alias("constraint"), F.coalesce(F.col(n), F.lit(0)).alias("violations"))

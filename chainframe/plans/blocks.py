@@ -160,8 +160,7 @@ def write_guarded_rollups(spark: SparkSession, root: str, out: str, strict: bool
     base_path = os.path.join(out, "_hourly_base")
     write_table(rollup_base(t.chain_blocks), base_path)
     tables = rollups_from_base(spark.read.parquet(base_path), bk.heads(t.chain_blocks))
-    networks = t.chain_blocks.select("network").where(F.col("network").isNotNull()).distinct()
-    report = quality.constraint_report(tables, networks)
+    report = quality.constraint_report(tables, quality.first_numbers(t.chain_blocks))
     report_path = os.path.join(out, "constraint_report")
     write_table(report, report_path)
     stored = spark.read.parquet(report_path)

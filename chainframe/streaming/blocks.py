@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType
 
 from chainframe.operators import blocks as bk
 from chainframe.operators import quality
+from chainframe.schemas import INTERVALS
 from chainframe.sources.store import VersionedTable
 from chainframe.streaming.buckets import (advance_heads, closing_rows, continue_cumulative, merge_state,
                                           partial_buckets, state_key)
@@ -67,6 +68,7 @@ class RollupTables:
     output: VersionedTable
     latest: VersionedTable
     report: VersionedTable
+    starts: VersionedTable
 
     @classmethod
     def at(cls, spark: SparkSession, out: str, name: str) -> "RollupTables":
@@ -80,6 +82,7 @@ class RollupTables:
             VersionedTable(spark, f"{out}/{name}", key, partition_by=["interval"]),
             VersionedTable(spark, f"{out}/_latest_{name}", ["network", "interval", *dims]),
             VersionedTable(spark, f"{out}/{name}_constraints", ["network", "constraint"]),
+            VersionedTable(spark, f"{out}/_starts", ["network"]),
         )
 
 
@@ -87,24 +90,27 @@ def bucketed_aggs(name: str):
     return [a for a in bk.rollup_aggs(name) if not a.cumulative]
 
 
-def constraint_guard(t: RollupTables, version: int, strict: bool):
-    """Check the groups constraints on rows about to be written; store the report.
+def advance_starts(t: RollupTables, headers: DataFrame, version: int) -> DataFrame:
+    """Store and return each network's lowest block number seen up to this batch."""
+    now = quality.first_numbers(headers)
+    before = t.starts.read(before=version)
+    if before is not None:
+        now = now.unionByName(before.select(*now.columns)).groupBy("network").agg(F.min("first_number").alias("first_number"))
+    return t.starts.write(now, version)
 
-    With ``strict`` a network with violations is refused: the batch fails
-    naming the first broken constraint and nothing of it is written.
-    """
-    rules = [r for r in quality.constraint_rules() if r[1] == "groups_hour"]
 
+def constraint_guard(t: RollupTables, starts: DataFrame, version: int, strict: bool):
+    """Check the constraints on rows about to be written; store the report.
+
+    A header still to come can break a constraint for a while, so violations
+    hold no rows back.  With ``strict`` the batch fails instead, naming the
+    first broken constraint, and nothing of it is written.
+    """
     def check(rows: DataFrame) -> DataFrame:
-        hourly = rows.where(F.col("interval") == "hour")
-        counts = hourly.groupBy("network").agg(*[F.count_if(~p).alias(n) for n, _, p in rules])
-        report = counts.select("network", F.explode(F.array(*[
-            F.struct(F.lit(n).alias("constraint"), F.lit(tb).alias("table"), F.col(n).alias("violations"))
-            for n, tb, _ in rules])).alias("_r")).select("network", "_r.*")
-        report = report.withColumn("passed", F.col("violations") == 0)
-        stored = t.report.write(report, version)
+        tables = {f"{t.name}_{interval}": rows.where(F.col("interval") == interval) for interval in INTERVALS}
+        stored = t.report.write(quality.constraint_report(tables, starts), version)
         if strict:
-            quality.enforce([r.asDict() for r in stored.where(~F.col("passed")).collect()], "streamed groups")
+            quality.enforce([r.asDict() for r in stored.where(~F.col("passed")).collect()], f"streamed {t.name}")
         return rows
 
     return check
@@ -121,12 +127,13 @@ def rollup_headers(t: RollupTables, headers: DataFrame, version: int, strict: bo
     merged = merge_state(t.state, partial_buckets(new, dims, aggs), dims, aggs, version)
     closed = closing_rows(t.state, merged, old_heads, now_heads, dims, version)
     public = closed.select("network", "interval", "_bucket", *dims, *[a.name for a in aggs])
+    guard = constraint_guard(t, advance_starts(t, headers, version), version, strict)
     if t.name != "groups":
-        t.output.write(public, version)
+        t.output.write(guard(public), version)
         return
     totals = [(a.name, a.fn, a.arg) for a in bk.rollup_aggs(t.name) if a.cumulative]
     continue_cumulative(public, ["network", "interval", *dims], totals, t.output, t.latest, version,
-                        before_write=constraint_guard(t, version, strict))
+                        before_write=guard)
 
 
 def rollup_result(t: RollupTables) -> DataFrame:
@@ -146,8 +153,9 @@ def stream_rollup(spark: SparkSession, feed: str, out: str, name: str, max_files
     return rollup_result(t)
 
 
-def stream_block_stats(spark: SparkSession, feed: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_rollup(spark, feed, out, "stats", max_files_per_trigger)
+def stream_block_stats(spark: SparkSession, feed: str, out: str, max_files_per_trigger: int | None = None,
+                       strict: bool = False) -> DataFrame:
+    return stream_rollup(spark, feed, out, "stats", max_files_per_trigger, strict)
 
 
 def stream_cumulative_groups(spark: SparkSession, feed: str, out: str, max_files_per_trigger: int | None = None,

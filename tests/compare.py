@@ -9,6 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
+from chainframe.schemas import CHAIN_BLOCKS
+
 TABLE_NAMES = ["chain_blocks", "chain_heads", "chain_logs", "token_config", "event_topics", "time_probes", "balance_checkpoint"]
 
 
@@ -64,3 +66,10 @@ def diff_rows(got: list[tuple], want: list[tuple], limit: int = 5) -> str:
     missing = list((w - g).elements())[:limit]
     return (f"spark {len(got)} rows, duckdb {len(want)} rows\n"
             f"only in spark: {extra}\nonly in duckdb: {missing}")
+
+
+def dense_headers(spark, starts: dict[str, int], lost: dict[str, int] | None = None):
+    """2,500 headers a minute apart per network from its start number on, without the ``lost`` number."""
+    rows = [(number.to_bytes(32, "big"), net, number, 1772323200 + 60 * i) + (None,) * 11
+            for net, first in starts.items() for i, number in enumerate(range(first, first + 2500)) if number != (lost or {}).get(net)]
+    return spark.createDataFrame(rows, CHAIN_BLOCKS)

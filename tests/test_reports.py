@@ -14,6 +14,7 @@ from chainframe.plans.ledger import run_resume
 from chainframe.plans.transfers import deltas_of, registry_of, transfers_of
 from chainframe.schemas import CHAIN_BLOCKS
 from chainframe.sources.tables import ChainTables
+from tests.compare import dense_headers
 
 
 @pytest.fixture(scope="module")
@@ -84,15 +85,22 @@ def test_audit_counts_a_corrupted_row(spark, sf):
     assert rows[(first["network"], "max_eq_last")] == 1
 
 
-def test_constraints_refuse_breaking_networks(spark, sf, run_dir):
-    with pytest.raises(quality.ConstraintViolation, match="groups_hour_total_min_max"):
-        blocks.write_guarded_rollups(spark, sf, run_dir, strict=True)
-    report = spark.read.parquet(f"{run_dir}/constraint_report").collect()
-    failing = {r["network"] for r in report if not r["passed"]}
-    assert failing and all(n.startswith("basalt") for n in failing)
-    assert len(report) == 12 * len({r["network"] for r in report})
-    written = {r["network"] for r in spark.read.parquet(f"{run_dir}/stats_hour").select("network").distinct().collect()}
-    assert written and not (written & failing)
+def test_constraints_hold_on_chains_that_start_mid_history(spark, sf, run_dir):
+    report = blocks.write_guarded_rollups(spark, sf, run_dir, strict=True).collect()
+    networks = {r["network"] for r in report}
+    assert len(report) == 12 * len(networks) and all(r["passed"] for r in report)
+    assert any(n.startswith("basalt") for n in networks)
+    assert {r["network"] for r in spark.read.parquet(f"{run_dir}/groups_hour").select("network").distinct().collect()} == networks
+
+
+def test_constraints_refuse_a_network_with_a_missing_block(spark, run_dir):
+    dense_headers(spark, {"late": 17_000_300, "whole": 17_000_300}, {"late": 17_001_330}).write.parquet(f"{run_dir}/in/chain_blocks.parquet")
+    with pytest.raises(quality.ConstraintViolation, match="late break stats_hour_sum"):
+        blocks.write_guarded_rollups(spark, f"{run_dir}/in", f"{run_dir}/out", strict=True)
+    report = spark.read.parquet(f"{run_dir}/out/constraint_report").collect()
+    failed = {(r["network"], r["constraint"]) for r in report if not r["passed"]}
+    assert {n for n, _ in failed} == {"late"} and ("late", "groups_hour_total_count_sum") in failed
+    assert {r["network"] for r in spark.read.parquet(f"{run_dir}/out/stats_hour").select("network").distinct().collect()} == {"whole"}
 
 
 def test_rollup_job_inventory_matches_single_rollups(spark, sf):

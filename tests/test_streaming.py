@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainframe.plans import blocks, ledger, streams, transfers
+from chainframe.operators import quality
 from chainframe.operators.transfers import TRANSFER_COLUMNS
 from chainframe.plans.transfers import run_transfer_index
 from chainframe.schemas import CHAIN_BLOCKS, CHAIN_LOGS
@@ -16,7 +17,7 @@ from chainframe.sources.store import VersionedTable
 from chainframe.streaming import blocks as sb
 from chainframe.streaming import ledger as sl
 from chainframe.streaming import transfers as st
-from tests.compare import diff_rows, spark_rows
+from tests.compare import dense_headers, diff_rows, spark_rows
 
 
 def write_parts(spark, df, folder: str, parts: int, seed: int) -> None:
@@ -62,6 +63,17 @@ def test_groups_rollup_over_many_batches(spark, odd_root, feed, run_dir):
     same(got, blocks.groups_rollup(spark, odd_root))
 
 
+@pytest.mark.parametrize("name", ["stats", "groups"])
+def test_strict_streams_stop_before_writing_a_broken_batch(spark, run_dir, name):
+    t = sb.RollupTables.at(spark, f"{run_dir}/whole", name)
+    sb.rollup_headers(t, dense_headers(spark, {"late": 17_000_300}), 0, strict=True)
+    assert {r["passed"] for r in t.report.read().collect()} == {True}
+    t = sb.RollupTables.at(spark, f"{run_dir}/gap", name)
+    with pytest.raises(quality.ConstraintViolation, match="late break"):
+        sb.rollup_headers(t, dense_headers(spark, {"late": 17_000_300}, {"late": 17_001_330}), 0, strict=True)
+    assert t.output.read() is None
+
+
 def test_stats_survive_stop_and_restart(spark, data_dir, run_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     whole = str(tmp_path / "whole")
