@@ -13,10 +13,13 @@ from chainframe.llm.perplexity import quality_by_perplexity
 from chainframe.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from chainframe.llm.quality import quality_rules
 from chainframe.llm.repeats import remove_repeats
+from chainframe.llm.resampling import resample
 from chainframe.llm.secrets import BASE_KINDS, find_secrets
 from chainframe.llm.simhash import simhash_groups
 from chainframe.llm.text import table
 from chainframe.llm.toxicity import toxicity_scores
+from chainframe.llm.vector_links import vector_groups
+from chainframe.llm.whitening import whiten
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -97,3 +100,18 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document under a model learned from six sevenths of them."""
     return score_texts(table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the longer documents, drawn to read like the benchmark texts: weight, score and rank of each document."""
+    return resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whiten(table(spark, root, "embeddings"), components=4)
+
+
+def vector_components(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate embeddings (cosine of 0.9 or more): links, group, and the one of each group to keep."""
+    return vector_groups(table(spark, root, "embeddings"), cosine=0.9)
