@@ -9,6 +9,7 @@ from chainframe.functions.amounts import scaled_string
 from chainframe.functions.time import epoch_day
 from chainframe.operators.rollup import Agg, rollup_intervals
 from chainframe.schemas import AMOUNT, ZERO_ADDRESS
+from chainframe.sources.tables import lit_bytes
 
 TRANSFER_AGGS = [Agg("count", "count"), Agg("total_value", "sum", "value")]
 
@@ -226,3 +227,26 @@ def token_summary(transfers_df: DataFrame, registry: DataFrame, balances: DataFr
     return out.select("network", "token", "symbol", "transfers", "volume",
                       F.coalesce("holders", F.lit(0)).cast("long").alias("holders"),
                       "supply", "first_block", "last_block")
+
+
+def token_swaps(transfers_df: DataFrame) -> DataFrame:
+    """Wallets that gave exactly one token and got exactly one other in the same transaction, with both amounts.
+
+    What a wallet only passes on cancels out; the zero address never swaps.
+    One shuffle on transaction and wallet serves both groupings.
+    """
+    trade = ["network", "block_number", "transaction_hash", "address"]
+    sides = F.explode(F.array(
+        F.struct(F.col("from_address").alias("address"), (F.lit(0) - F.col("value")).cast(AMOUNT).alias("change")),
+        F.struct(F.col("to_address").alias("address"), F.col("value").alias("change"))))
+    moves = transfers_df.select("network", "block_number", "transaction_hash", "timestamp", "token", sides.alias("_s")).select(
+        "network", "block_number", "transaction_hash", "timestamp", "token", "_s.*")
+    nets = (moves.where(F.col("address") != lit_bytes(ZERO_ADDRESS)).repartition(*trade).groupBy(*trade, "token")
+            .agg(F.sum("change").cast(AMOUNT).alias("net"), F.max("timestamp").alias("timestamp")))
+    sold, bought = F.col("net") < 0, F.col("net") > 0
+    return (nets.groupBy(*trade).agg(
+        F.max("timestamp").alias("timestamp"), F.count_if(sold).alias("_sold"), F.count_if(bought).alias("_bought"),
+        F.max(F.when(sold, F.struct("token", "net"))).alias("_s"), F.max(F.when(bought, F.struct("token", "net"))).alias("_b"))
+        .where((F.col("_sold") == 1) & (F.col("_bought") == 1))
+        .select(*trade, "timestamp", F.col("_s.token").alias("sold_token"), (F.lit(0) - F.col("_s.net")).cast(AMOUNT).alias("sold"),
+                F.col("_b.token").alias("bought_token"), F.col("_b.net").alias("bought")))

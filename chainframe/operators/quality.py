@@ -212,12 +212,28 @@ def check_unique_key(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).count().where(F.col("count") > 1)
 
 
-def check_references(df: DataFrame, column: str, entity: DataFrame, entity_key: str = "id",
-                     scope: list[str] | None = None) -> DataFrame:
-    """Rows whose reference does not resolve to an entity."""
-    scope = scope or []
-    target = entity.select(*scope, F.col(entity_key).alias(column))
-    return df.join(target, on=[*scope, column], how="left_anti")
+def reference_report(references: dict[str, tuple[DataFrame, str]], entities: dict[str, DataFrame]) -> DataFrame:
+    """How many rows of each table name an entity that does not exist, or none.
+
+    ``references`` maps ``table.column`` to the table and the name of the
+    entity its column refers to; ``entities`` maps that name to its
+    ``(network, value)`` rows.  Rows are counted per value before any join,
+    and one join resolves all references.
+    """
+    def union(parts: list[DataFrame]) -> DataFrame:
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    used = union([df.groupBy("network", F.col(name.split(".")[1]).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+                  .select("network", "value", "n", F.lit(name).alias("reference"), F.lit(entity).alias("entity"))
+                  for name, (df, entity) in references.items()])
+    known = union([df.select("network", "value", F.lit(entity).alias("entity")) for entity, df in entities.items()]).distinct()
+    resolved = used.join(known.withColumn("found", F.lit(True)), ["network", "entity", "value"], "left")
+    return resolved.groupBy("network", "reference").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("found").isNull(), F.col("n")).otherwise(0)).alias("dangling")).withColumn(
+        "passed", F.col("dangling") == 0)
 
 
 def check_required(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -291,4 +307,4 @@ def log_feed_quality(logs: DataFrame, blocks: DataFrame, topic: bytes) -> DataFr
 
 
 __all__ = ["Rule", "audit_report", "constraint_report", "enforce", "boundary_blocks", "block_feed_quality",
-           "log_feed_quality", "check_unique_key", "check_references", "check_required", "epoch_day"]
+           "log_feed_quality", "check_unique_key", "reference_report", "check_required", "epoch_day"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainframe.functions.keys import wallet_key
-from chainframe.operators import activity, balances, holdings
+from chainframe.operators import activity, balances, holdings, quality
 from chainframe.operators import blocks as bk
 from chainframe.operators import transfers as tr
 from chainframe.operators.tracing import trace_funds
@@ -220,3 +220,33 @@ def time_weighted_balances(spark: SparkSession, root: str, start: datetime | Non
 def funds_trace(spark: SparkSession, root: str, seeds: DataFrame | None = None, out: str | None = None) -> DataFrame:
     """Wallets that funds of ``seeds(network, address)`` can have reached; by default each network's first sender."""
     return trace_funds(transfers_of(_tables(spark, root)), out or work_dir(spark, "funds_trace"), seeds)
+
+
+def token_swaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trades: wallets that exchanged one token for another within a transaction."""
+    return activity.token_swaps(transfers_of(_tables(spark, root)))
+
+
+def holder_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How unevenly each token is held."""
+    return holdings.holder_concentration(balances.wallet_balances(deltas_of(_tables(spark, root))))
+
+
+def reference_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run both token jobs and check every token, account and block their stored tables refer to."""
+    t = _tables(spark, root)
+    out = out or work_dir(spark, "reference_audit")
+    up = run_transfer_index(spark, root, os.path.join(out, "upstream"))
+    down = run_composed_balances(spark, up["transfer"], up["token"], os.path.join(out, "balances"))
+    read = {name: spark.read.parquet(path) for name, path in (up | {k: down[k] for k in ("transfer_record", "wallet_balance")}).items()
+            if name not in ("transfer_log", "quarantine", "config_rejects")}
+    read["balance_checkpoint"] = balances.unique_checkpoint(t.balance_checkpoint)
+    references = {f"{name}.token": (read[name], "token") for name in (
+        "transfer", "transfer_data", "account_balance", "transfer_stats", "transfer_record", "wallet_balance", "balance_checkpoint")}
+    references |= {name: (read[name.split(".")[0]], "account") for name in (
+        "transfer.from_address", "transfer.to_address", "transfer_data.account", "account_balance.account")}
+    references["transfer.block_hash"] = (read["transfer"], "block")
+    entities = {"token": read["token"].select("network", F.col("token").alias("value")),
+                "account": read["account"].select("network", F.col("account").alias("value")),
+                "block": bk.block_entities(t.chain_blocks).select("network", F.col("id").alias("value"))}
+    return quality.reference_report(references, entities)

@@ -672,6 +672,37 @@ FROM lots l LEFT JOIN sent s ON s.network = l.network AND s.token = l.token AND
 WHERE so_far > coalesce(sent, 0)
 """
 
+TOKEN_SWAPS_SQL = TRANSFERS_CTE + """
+, sides AS (
+    SELECT network, block_number, transaction_hash, timestamp, token, to_address AS address, value AS change FROM transfers
+    UNION ALL
+    SELECT network, block_number, transaction_hash, timestamp, token, from_address, CAST(0 - value AS DECIMAL(38,0)) FROM transfers
+), nets AS (
+    SELECT network, block_number, transaction_hash, address, token, max(timestamp) AS timestamp, sum(change) AS net
+    FROM sides WHERE address <> unhex(repeat('00', 20)) GROUP BY ALL HAVING sum(change) <> 0
+)
+SELECT network, block_number, transaction_hash, address, max(timestamp) AS timestamp,
+       max(token) FILTER (WHERE net < 0) AS sold_token, -max(net) FILTER (WHERE net < 0) AS sold,
+       max(token) FILTER (WHERE net > 0) AS bought_token, max(net) FILTER (WHERE net > 0) AS bought
+FROM nets GROUP BY network, block_number, transaction_hash, address
+HAVING count(*) FILTER (WHERE net < 0) = 1 AND count(*) FILTER (WHERE net > 0) = 1
+"""
+
+HOLDER_CONCENTRATION_SQL = TRANSFERS_CTE + """
+, held AS (
+    SELECT network, token, account, CAST(sum(delta) AS DECIMAL(38,0)) AS b FROM deltas GROUP BY network, token, account HAVING sum(delta) > 0
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY network, token ORDER BY b) AS i, count(*) OVER (PARTITION BY network, token) AS n,
+           CAST(sum(b) OVER (PARTITION BY network, token) AS DECIMAL(38,0)) AS total,
+           CAST(sum(b) OVER (PARTITION BY network, token ORDER BY b DESC, account ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,0)) AS top
+    FROM held
+)
+SELECT network, token, n AS holders, total, max(b)::DOUBLE / total AS top_share,
+       1 + count(*) FILTER (WHERE top <= total - top) AS majority_holders,
+       sum((2 * i - n - 1) * (b::DOUBLE / total)) / n AS gini
+FROM placed GROUP BY network, token, n, total
+"""
+
 BY_QUERY = {
     "token_registry": TOKEN_REGISTRY_SQL,
     "erc20_transfer_index": ERC20_TRANSFER_INDEX_SQL,
@@ -730,4 +761,6 @@ BY_QUERY = {
     "token_approvals": TOKEN_APPROVALS_SQL,
     "canonical_chain": CANONICAL_CHAIN_SQL,
     "open_token_lots": OPEN_TOKEN_LOTS_SQL,
+    "token_swaps": TOKEN_SWAPS_SQL,
+    "holder_concentration": HOLDER_CONCENTRATION_SQL,
 }

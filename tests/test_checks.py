@@ -12,9 +12,14 @@ def test_unique_key_references_and_required(spark):
     rows = spark.createDataFrame([(1, "a", "x"), (1, "b", None), (2, None, "y"), (3, "c", "zz")],
                                  "id int, ref string, note string")
     assert [r["id"] for r in quality.check_unique_key(rows, ["id"]).collect()] == [1]
-    entity = spark.createDataFrame([("a",), ("b",)], "id string")
-    dangling = quality.check_references(rows.where(F.col("ref").isNotNull()), "ref", entity).collect()
-    assert [r["ref"] for r in dangling] == ["c"]
+    table = rows.withColumn("network", F.lit("n")).unionByName(rows.withColumn("network", F.lit("m")))
+    entity = spark.createDataFrame([("n", "a"), ("n", "b"), ("n", "b"), ("m", "c")], "network string, value string")
+    report = quality.reference_report({"t.ref": (table, "e"), "u.ref": (table.where("ref = 'a'"), "e")}, {"e": entity})
+    refs = [r["ref"] for r in rows.collect()]
+    assert {(r["network"], r["reference"]): (r["rows"], r["dangling"], r["passed"]) for r in report.collect()} == {
+        ("n", "t.ref"): (len(refs), sum(r not in ("a", "b") for r in refs), False),
+        ("m", "t.ref"): (len(refs), sum(r != "c" for r in refs), False),
+        ("n", "u.ref"): (refs.count("a"), 0, True), ("m", "u.ref"): (refs.count("a"), refs.count("a"), False)}
     nulls = quality.check_required(rows, ["ref", "note"]).first()
     assert (nulls["ref"], nulls["note"]) == (1, 1)
 

@@ -6,8 +6,10 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainframe.operators import holdings
+from chainframe.operators.activity import token_swaps
 from chainframe.operators.tracing import trace_funds
 
 SCHEMA = ("network string, id long, timestamp timestamp, token binary, from_address binary, to_address binary, "
@@ -117,3 +119,29 @@ def test_money_sent_before_arrival_carries_nothing_on(spark, run_dir):
         ("a", 1): (0, None, None), ("a", 2): (1, 1, 2), ("a", 5): (2, 2, 3), ("a", 4): (3, 5, 4)}
     # By default the first sender starts.
     assert traced(trace_funds(frame(spark, rows), f"{run_dir}/u"))["a", 2] == (0, None, None)
+
+
+def test_concentration_of_equal_and_uneven_holders(spark):
+    held = {1: [7] * 9, 2: [1], 3: [5, 5, 10], 4: [10 ** 37, 3, 3, 10 ** 36, 10 ** 36 + 1, 99, 100, 1000, 0, -4],
+            5: [5, 5, 10, 1], 6: [random.Random(i).randrange(1, 2000) for i in range(300)]}
+    df = spark.createDataFrame([("n", wallet(t), wallet(i), Decimal(b)) for t, bs in held.items() for i, b in enumerate(bs)],
+                               "network string, token binary, address binary, balance decimal(38,0)")
+    got = {number(r["token"]): r for r in holdings.holder_concentration(df).collect()}
+    for t, balances in held.items():
+        b = sorted((x for x in balances if x > 0), reverse=True)
+        total, n = sum(b), len(b)
+        assert (got[t]["holders"], int(got[t]["total"])) == (n, total)
+        assert got[t]["majority_holders"] == next(k for k in range(1, n + 1) if 2 * sum(b[:k]) > total), t
+        assert got[t]["top_share"] == pytest.approx(b[0] / total)
+        assert got[t]["gini"] == pytest.approx(sum(abs(x - y) for x in b for y in b) / (2 * n * total), abs=1e-12)
+    assert got[1]["gini"] == 0.0
+
+
+def test_swaps_cancel_what_a_wallet_passes_on(spark):
+    # One transaction: 1 sells token 1 to 2 for token 2 and passes token 3 on; 5 only receives; 0 takes part but never swaps.
+    rows = [("a", i, 60, t, a, b, v, 5, i) for i, (t, a, b, v) in enumerate(
+        [(1, 1, 2, 10), (2, 2, 1, 4), (3, 9, 1, 7), (3, 1, 5, 7), (1, 0, 5, 1), (2, 5, 0, 0), (1, 6, 0, 3), (2, 0, 6, 2)])]
+    df = frame(spark, rows).withColumn("transaction_hash", F.lit("tx").cast("binary"))
+    got = {number(r["address"]): (number(r["sold_token"]), int(r["sold"]), number(r["bought_token"]), int(r["bought"]))
+           for r in token_swaps(df).collect()}
+    assert got == {1: (1, 10, 2, 4), 2: (2, 4, 1, 10), 6: (1, 3, 2, 2)}

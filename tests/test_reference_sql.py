@@ -68,6 +68,8 @@ QUERIES = {
     "token_approvals": events.token_approvals,
     "canonical_chain": blocks.canonical_chain,
     "open_token_lots": ledger.open_token_lots,
+    "token_swaps": ledger.token_swaps,
+    "holder_concentration": ledger.holder_concentration,
 }
 
 

@@ -163,3 +163,10 @@ def test_transfer_job_stores_every_table(spark, sf, run_dir):
     paths = transfers.run_transfer_index(spark, sf, run_dir)
     for name in ("transfer", "quarantine", "transfer_data", "account", "token", "transfer_stats", "account_balance"):
         assert spark.read.parquet(paths[name]).count() > 0, name
+
+
+def test_reference_audit_passes_but_for_saved_balances(spark, sf, run_dir):
+    report = {(r["network"], r["reference"]): r for r in ledger.reference_audit(spark, sf, run_dir).collect()}
+    assert len({reference for _, reference in report}) == 12
+    assert all(r["passed"] for (_, reference), r in report.items() if not reference.startswith(("balance_checkpoint", "transfer.block_hash")))
+    assert all(r["rows"] > 0 for r in report.values())
