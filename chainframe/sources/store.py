@@ -15,7 +15,7 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -56,18 +56,16 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 def append_immutable(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append rows whose key is not stored yet; a stored key is never rewritten.
 
-    Returns the rows that were new.  Keys repeated inside ``df`` are an error.
+    Returns the stored table.  Keys repeated inside ``df`` are an error, raised
+    by the write itself, so ``df`` is computed once.
     """
-    dupes = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-    if dupes:
-        raise ValueError(f"key {key} repeats in the rows to append: {dupes[0]}")
+    repeats = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    problem = F.concat(F.lit(f"key {key} repeats in the rows to append: "), F.to_json(F.struct(*key)))
+    new = df.withColumn("_once", F.when(repeats > 1, F.raise_error(problem)).otherwise(F.lit(True)).cast("boolean")).where("_once")
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*key)
-        new = df.join(stored, on=key, how="left_anti")
-    else:
-        new = df
-    new.write.mode("append").parquet(path)
-    return new
+        new = new.join(spark.read.parquet(path).select(*key), on=key, how="left_anti")
+    new.drop("_once").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert_entities(current: DataFrame, updates: DataFrame, key: list[str], order_by: str) -> DataFrame:
@@ -77,23 +75,37 @@ def upsert_entities(current: DataFrame, updates: DataFrame, key: list[str], orde
     return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+BLOCK_RANGE = "block_range"
+BLOCKS_PER_RANGE = 100_000
+
+
+def block_range(number: str) -> Column:
+    """The range of 100,000 blocks that a block number is in, as text."""
+    return F.floor(F.col(number) / BLOCKS_PER_RANGE).cast("string")
+
+
 class VersionedTable:
     """A keyed table stored as numbered versions; the newest version of a key wins.
 
     With ``append_only`` every key is written once (callers anti-join new rows
     against the stored keys), so reads need no newest-per-key step.
     Partition columns have ``partition_type``; Spark would guess it from the
-    folder names and read a network named ``01`` as a number.
+    folder names and read a network named ``01`` as a number.  With
+    ``ranges_of``, a block number, rows are also stored by ranges of it, and
+    :meth:`near` reads only the networks' ranges that some rows touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], append_only: bool = False,
                  partition_by: list[str] | None = None, snapshot_every: int = 16,
-                 partition_type: DataType = StringType()):
+                 partition_type: DataType = StringType(), ranges_of: str | None = None):
         self.spark, self.path, self.key = spark, path, key
         self.append_only = append_only
         self.partition_by = partition_by or []
         self.snapshot_every = snapshot_every
         self.partition_type = partition_type
+        self.ranges_of = ranges_of
+        if ranges_of:
+            self.partition_by = [*self.partition_by, BLOCK_RANGE]
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
@@ -123,7 +135,8 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Store ``df`` as ``version`` (replacing it) and return the stored rows, columns in ``df``'s order."""
-        write_table(df, self.version_path(version), self.partition_by, mode="overwrite")
+        rows = df.withColumn(BLOCK_RANGE, block_range(self.ranges_of)) if self.ranges_of else df
+        write_table(rows, self.version_path(version), self.partition_by, mode="overwrite")
         if self.snapshot_every and version > 0 and version % self.snapshot_every == 0:
             self.snapshot(version)
         return self.read_version(version, df.schema)
@@ -137,7 +150,7 @@ class VersionedTable:
 
     def snapshot(self, version: int) -> None:
         """Store the whole table as of ``version`` so later reads skip older versions."""
-        rows = self.read(before=version + 1)
+        rows = self._newest(self.versions(version + 1))
         if rows is not None:
             write_table(rows, self.snapshot_path(version), self.partition_by, mode="overwrite")
 
@@ -161,9 +174,7 @@ class VersionedTable:
             out = out.unionByName(p)
         return out
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest row of every key over committed versions below ``before``."""
-        rows = self.versions(before)
+    def _newest(self, rows: DataFrame | None) -> DataFrame | None:
         if rows is None:
             return None
         if self.append_only:
@@ -171,6 +182,33 @@ class VersionedTable:
         w = Window.partitionBy(*self.key).orderBy(F.desc("v"))
         return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "v")
 
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest row of every key over committed versions below ``before``."""
+        rows = self._newest(self.versions(before))
+        return None if rows is None else rows.drop(BLOCK_RANGE)
+
+    def last(self, schema: StructType, before: int) -> DataFrame:
+        """The newest version below ``before`` alone, for tables that every version stores whole."""
+        earlier = [v for v in self.committed_versions() if v < before]
+        return self.read_version(earlier[-1], schema) if earlier else self.spark.createDataFrame([], schema)
+
+    def near(self, rows: DataFrame, before: int | None = None) -> DataFrame | None:
+        """As :meth:`read`, but only of the block ranges that ``rows`` have on each network; other folders are not opened.
+
+        ``rows`` hold ``network`` and the block number; a micro-batch touches
+        few ranges, whatever the heights of its chains.
+        """
+        stored = self.versions(before)
+        if stored is None:
+            return None
+        touched: dict[str, list[str]] = {}
+        for network, part in rows.select("network", block_range(self.ranges_of)).distinct().collect():
+            touched.setdefault(network, []).append(part)
+        wanted = F.lit(False)
+        for network, parts in touched.items():
+            wanted = wanted | ((F.col("network") == network) & F.col(BLOCK_RANGE).isin(parts))
+        return self._newest(stored.where(wanted)).drop(BLOCK_RANGE)
+
     def read_or_empty(self, schema, before: int | None = None) -> DataFrame:
         rows = self.read(before)
         return rows if rows is not None else self.spark.createDataFrame([], schema)

@@ -35,7 +35,7 @@ class BlockIndexTables:
 
     @classmethod
     def at(cls, spark: SparkSession, out: str) -> "BlockIndexTables":
-        return cls(VersionedTable(spark, f"{out}/block", BLOCK_KEY, append_only=True, partition_by=["network"]),
+        return cls(VersionedTable(spark, f"{out}/block", BLOCK_KEY, append_only=True, partition_by=["network"], ranges_of="number"),
                    VersionedTable(spark, f"{out}/block_time", BLOCK_KEY, append_only=True, partition_by=["network"]),
                    VersionedTable(spark, f"{out}/block_rejects", BLOCK_KEY, append_only=True))
 
@@ -43,7 +43,7 @@ class BlockIndexTables:
 def index_headers(t: BlockIndexTables, headers: DataFrame, version: int) -> None:
     """Add the batch's new valid blocks to the block and block-time tables; keep rejects aside."""
     entities = bk.block_entities(headers)
-    new = new_keys(entities, t.block.read(before=version), BLOCK_KEY, "number")
+    new = new_keys(entities, t.block, version)
     stored = t.block.write(new, version)
     t.block_time.write(stored.select("id", "network", "number", "timestamp"), version)
     t.rejects.write(bk.missing_required(headers), version)
@@ -76,7 +76,7 @@ class RollupTables:
         key = ["network", "interval", "_bucket", *dims]
         return cls(
             name,
-            VersionedTable(spark, f"{out}/_series", BLOCK_KEY, append_only=True, partition_by=["network"]),
+            VersionedTable(spark, f"{out}/_series", BLOCK_KEY, append_only=True, partition_by=["network"], ranges_of="number"),
             VersionedTable(spark, f"{out}/_heads", ["network"]),
             VersionedTable(spark, f"{out}/_state_{name}", state_key(dims), partition_by=["bucket_day"], partition_type=LongType()),
             VersionedTable(spark, f"{out}/{name}", key, partition_by=["interval"]),
@@ -121,7 +121,7 @@ def rollup_headers(t: RollupTables, headers: DataFrame, version: int, strict: bo
     dims = bk.ROLLUP_DIMS[t.name]
     aggs = bucketed_aggs(t.name)
     rows = bk.rollup_input(headers)
-    new = new_keys(rows, t.series.read(before=version), BLOCK_KEY, "number")
+    new = new_keys(rows, t.series, version)
     new = t.series.write(new, version)
     old_heads, now_heads = advance_heads(t.heads, bk.heads(headers), version)
     merged = merge_state(t.state, partial_buckets(new, dims, aggs), dims, aggs, version)

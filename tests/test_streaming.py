@@ -160,3 +160,18 @@ def test_networks_named_like_numbers_stay_text(spark, run_dir):
     table = VersionedTable(spark, f"{run_dir}/t", ["network"], partition_by=["network"])
     table.write(spark.createDataFrame([("1", 1), ("01", 2)], "network string, n int"), 0)
     assert {tuple(r) for r in table.read().select("network", "n").collect()} == {("1", 1), ("01", 2)}
+
+
+def test_a_batch_reads_only_the_block_ranges_it_touches(spark, run_dir):
+    table = VersionedTable(spark, f"{run_dir}/t", ["network", "number"], append_only=True, partition_by=["network"], ranges_of="number")
+    schema = "network string, number long"
+    stored = [("low", 5), ("low", 250_000), ("high", 17_000_000), ("high", 18_050_000), ("high", 5)]
+    for version, row in enumerate(stored):
+        table.write(spark.createDataFrame([row], schema), version)
+    near = table.near(spark.createDataFrame([("low", 7), ("high", 18_099_999), ("new", 5)], schema))
+    assert {tuple(r) for r in near.select("network", "number").collect()} == {("low", 5), ("high", 18_050_000)}
+    read = {file.split("/t/")[1].split("/", 1)[1].rsplit("/", 1)[0] for file in near.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    assert read == {"network=low/block_range=0", "network=high/block_range=180"}
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "block_range" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert set(table.read().columns) == {"network", "number"}
