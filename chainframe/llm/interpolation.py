@@ -53,7 +53,7 @@ def mixture_weights(bins: pd.DataFrame, steps: int = 60) -> np.ndarray:
     return weights
 
 
-def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 8_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 1_000_000) -> DataFrame:
     """Log10 probability of every text under an interpolated model of the texts that are not ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score``
@@ -73,7 +73,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 8_000_000)
 
     blocks = stored(docs.select(F.col("doc_id").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held"), "text")
                     .mapInPandas(pack, "block long, ids array<string>, held array<boolean>, texts array<string>"), "blocks")
-    ranges = 1 + blocks.count() // 4
+    ranges = 1 + blocks.count() // 8
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

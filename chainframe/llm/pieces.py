@@ -6,14 +6,17 @@ import heapq
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
+_CACHE_UNITS = 20_000
 _CACHED_CHARS = 64
-_CACHE_UNITS = 500_000
 
 ENCODED = ("ids array<int>, score double, alternatives array<struct<score: double, "
            "edits: array<struct<at: int, replaced: int, ids: array<int>>>>>")
@@ -45,6 +48,15 @@ def load_pieces(path: str) -> list[tuple[bytes, float]]:
     return out
 
 
+class Unit(NamedTuple):
+    """A word with its spaces: packed ids, score, the smallest loss of any change, and the parts that lose least by one."""
+
+    ids: bytes
+    score: float
+    loss: float
+    choices: list
+
+
 class Lattice:
     """Segmentations of texts into pieces; characters outside the vocabulary become byte pieces."""
 
@@ -55,8 +67,8 @@ class Lattice:
         self.byte_score = min(s for _, s in self.ids.values()) - 10
         self.longest = max(map(len, self.ids))
         self.pairs = {p[k:k + 2] for p in self.ids for k in range(len(p) - 1)}
-        self.units: dict[str, list] = {}
-        self.parts: dict[str, list] = {}
+        self.unit = lru_cache(_CACHE_UNITS)(self._unit)
+        self.part = lru_cache(_CACHE_UNITS)(self.n_best)
 
     def n_best(self, text: str) -> list[tuple[float, list[int]]]:
         """The ``best`` highest-scoring segmentations, best first.
@@ -95,41 +107,36 @@ class Lattice:
                 heapq.heappush(queue, (-(done + score + reach[start]), start, order, done + score, (piece, path)))
         return out
 
-    def segments(self, unit: str) -> list[list[tuple[float, list[int]]]]:
-        """N-best lists of the parts of a unit, cut wherever no piece can cross."""
-        known = self.units.get(unit)
-        if known is not None:
-            return known
+    def _unit(self, unit: str) -> Unit:
+        """A unit's best segmentation, and the N-best lists of its parts, cut wherever no piece can cross."""
         cuts = [0, *[k for k in range(1, len(unit)) if unit[k - 1:k + 1] not in self.pairs], len(unit)]
-        out = []
-        for a, b in zip(cuts, cuts[1:]):
-            part = unit[a:b]
-            found = self.parts.get(part) or self.n_best(part)
-            if b - a <= _CACHED_CHARS:
-                self.parts[part] = found
-            out.append(found)
-        if len(self.parts) > _CACHE_UNITS:
-            self.parts.clear()
-        if len(self.units) > _CACHE_UNITS:
-            self.units.clear()
-        if len(unit) <= _CACHED_CHARS:
-            self.units[unit] = out
-        return out
-
-    def encode(self, text: str | None) -> tuple[list[int], float, list[dict]]:
         ids, total, choices = [], 0.0, []
-        for unit in _UNIT.findall(text or ""):
-            for found in self.segments(unit):
-                if len(found) > 1:
-                    choices.append((found[0][0] - found[1][0], len(ids), found))
-                total += found[0][0]
-                ids += found[0][1]
+        for a, b in zip(cuts, cuts[1:]):
+            # Long parts are rare and large: they are not worth a place in the cache.
+            found = self.part(unit[a:b]) if b - a <= _CACHED_CHARS else self.n_best(unit[a:b])
+            if len(found) > 1:
+                choices.append((found[0][0] - found[1][0], len(ids), found))
+            total += found[0][0]
+            ids += found[0][1]
+        choices = heapq.nsmallest(self.best - 1, choices, key=lambda c: c[:2])
+        return Unit(np.array(ids, np.int32).tobytes(), total, choices[0][0] if choices else math.inf, choices)
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, float, list[dict]]:
+        """Ids and score of the best segmentation, and the next-best ones; equal scores go by position."""
+        units = [self.unit(u) if len(u) <= _CACHED_CHARS else self._unit(u) for u in _UNIT.findall(text or "")]
+        total, losses, choices = sum(u.score for u in units), [u.loss for u in units], []
         # Any segmentation among the best changes only parts with the smallest loss.
+        for _ in range(min(self.best - 1, len(units))):
+            k = losses.index(min(losses))
+            losses[k] = math.inf
+            start = sum(len(u.ids) for u in units[:k]) // 4
+            choices += [(loss, start + at, found) for loss, at, found in units[k].choices]
         tops = [(0.0, [])]
         for _, at, found in heapq.nsmallest(self.best - 1, choices, key=lambda c: c[:2]):
             tops = heapq.nsmallest(self.best, [
                 (loss + found[0][0] - score, edits + ([(at, len(found[0][1]), piece)] if k else []))
                 for loss, edits in tops for k, (score, piece) in enumerate(found)], key=lambda t: t[0])
+        ids = np.frombuffer(b"".join(u.ids for u in units), np.int32)
         return ids, total, [{"score": total - loss, "edits": [{"at": a, "replaced": r, "ids": p} for a, r, p in edits]}
                             for loss, edits in tops if edits]
 
@@ -159,6 +166,6 @@ def decode_pieces(spark: SparkSession, ids: Column, pieces: list[tuple[bytes, fl
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         spelled = shared.value
         for batch in batches:
-            yield pd.Series([b"".join([spelled[i] for i in row]).decode() for row in batch], dtype=object)
+            yield pd.Series([b"".join(map(spelled.__getitem__, row.tolist())).decode() for row in batch], dtype=object)
 
     return decode(ids)

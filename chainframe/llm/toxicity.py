@@ -22,24 +22,25 @@ def maximal_segments(scores: list[tuple[int, float]], neutral: float = NEUTRAL)
     ``neutral``.  A segment joins the ones before it as long as the whole
     scores more than each part.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for at, score in scores:
         low = total + neutral * (at - last)
         total, last = low + score, at + 1
         if score <= 0:
             continue
-        start, left, right = at, low, total
-        while kept:
-            k = len(kept) - 1
+        start, left, right, k = at, low, total, len(kept) - 1
+        while True:
+            # The last entry names the nearest earlier segment that starts lower: those between need no look.
             while k >= 0 and kept[k][2] >= left:
-                k -= 1
+                k = kept[k][4]
             if k < 0 or kept[k][3] >= right:
                 break
-            start, left = kept[k][0], kept[k][2]
+            start, _, left, _, before = kept[k]
             del kept[k:]
-        kept.append((start, at + 1, left, right))
-    return [(a, b, right - left) for a, b, left, right in kept]
+            k = before
+        kept.append((start, at + 1, left, right, k))
+    return [(a, b, right - left) for a, b, left, right, _ in kept]
 
 
 def evidence(text: str | None, weights: dict[str, float]) -> tuple[float, list[tuple[int, int, float]]]:
