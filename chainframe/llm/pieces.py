@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-_CACHE_UNITS = 20_000
+_CACHE_UNITS = 100_000
 _CACHED_CHARS = 64
 
 ENCODED = ("ids array<int>, score double, alternatives array<struct<score: double, "
@@ -66,9 +66,10 @@ class Lattice:
         self.bytes = {b[0]: i for i, (b, s) in enumerate(pieces) if b and s == -math.inf}
         self.byte_score = min(s for _, s in self.ids.values()) - 10
         self.longest = max(map(len, self.ids))
+        # Every beginning of a piece, with the piece's id and score where it is one itself.
+        self.starts = {p[:k]: None for p in self.ids for k in range(1, len(p))} | self.ids
         self.pairs = {p[k:k + 2] for p in self.ids for k in range(len(p) - 1)}
         self.unit = lru_cache(_CACHE_UNITS)(self._unit)
-        self.part = lru_cache(_CACHE_UNITS)(self.n_best)
 
     def n_best(self, text: str) -> list[tuple[float, list[int]]]:
         """The ``best`` highest-scoring segmentations, best first.
@@ -107,18 +108,48 @@ class Lattice:
                 heapq.heappush(queue, (-(done + score + reach[start]), start, order, done + score, (piece, path)))
         return out
 
+    def viterbi(self, text: str) -> tuple[list[int], float, float]:
+        """Ids and score of the best segmentation, and how much the next-best one loses."""
+        n, starts = len(text), self.starts
+        first, second, back = [0.0] + [-math.inf] * n, [-math.inf] * (n + 1), [None] * (n + 1)
+        for at in range(n):
+            here, next_here, end = first[at], second[at], at + 1
+            if text[at] not in self.ids:
+                raw = text[at].encode("utf-8", "replace")
+                value = here + self.byte_score * len(raw)
+                if value > first[end]:
+                    second[end] = max(first[end], next_here + value - here)
+                    first[end], back[end] = value, (at, tuple(self.bytes[b] for b in raw))
+                elif value > second[end]:
+                    second[end] = value
+            while end <= n and (part := text[at:end]) in starts:
+                if found := starts[part]:
+                    piece, score = found
+                    value = here + score
+                    if value > first[end]:
+                        other = next_here + score
+                        second[end] = first[end] if first[end] > other else other
+                        first[end], back[end] = value, (at, piece)
+                    elif value > second[end]:
+                        second[end] = value
+                end += 1
+        ids, at = [], n
+        while at:
+            at, piece = back[at]
+            ids.extend(reversed(piece) if isinstance(piece, tuple) else (piece,))
+        return ids[::-1], first[n], first[n] - second[n]
+
     def _unit(self, unit: str) -> Unit:
-        """A unit's best segmentation, and the N-best lists of its parts, cut wherever no piece can cross."""
+        """A unit's best segmentation, put together from its parts: it is cut wherever no piece can cross."""
         cuts = [0, *[k for k in range(1, len(unit)) if unit[k - 1:k + 1] not in self.pairs], len(unit)]
         ids, total, choices = [], 0.0, []
         for a, b in zip(cuts, cuts[1:]):
-            # Long parts are rare and large: they are not worth a place in the cache.
-            found = self.part(unit[a:b]) if b - a <= _CACHED_CHARS else self.n_best(unit[a:b])
-            if len(found) > 1:
-                choices.append((found[0][0] - found[1][0], len(ids), found))
-            total += found[0][0]
-            ids += found[0][1]
-        choices = heapq.nsmallest(self.best - 1, choices, key=lambda c: c[:2])
+            best, score, loss = self.viterbi(unit[a:b])
+            if loss < math.inf:
+                choices.append((loss, len(ids), unit[a:b]))
+            total += score
+            ids += best
+        choices = heapq.nsmallest(self.best - 1, choices)
         return Unit(np.array(ids, np.int32).tobytes(), total, choices[0][0] if choices else math.inf, choices)
 
     def encode(self, text: str | None) -> tuple[np.ndarray, float, list[dict]]:
@@ -130,11 +161,13 @@ class Lattice:
             k = losses.index(min(losses))
             losses[k] = math.inf
             start = sum(len(u.ids) for u in units[:k]) // 4
-            choices += [(loss, start + at, found) for loss, at, found in units[k].choices]
+            choices += [(loss, start + at, part) for loss, at, part in units[k].choices]
         tops = [(0.0, [])]
-        for _, at, found in heapq.nsmallest(self.best - 1, choices, key=lambda c: c[:2]):
+        for _, at, part in heapq.nsmallest(self.best - 1, choices):
+            best, top, _ = self.viterbi(part)
+            found = [(top, best), *[f for f in self.n_best(part) if f[1] != best]]
             tops = heapq.nsmallest(self.best, [
-                (loss + found[0][0] - score, edits + ([(at, len(found[0][1]), piece)] if k else []))
+                (loss + top - score, edits + ([(at, len(best), piece)] if k else []))
                 for loss, edits in tops for k, (score, piece) in enumerate(found)], key=lambda t: t[0])
         ids = np.frombuffer(b"".join(u.ids for u in units), np.int32)
         return ids, total, [{"score": total - loss, "edits": [{"at": a, "replaced": r, "ids": p} for a, r, p in edits]}
