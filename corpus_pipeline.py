@@ -14,7 +14,8 @@ from chainframe.llm.text import row_key, stored, table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep, without their boilerplate lines."""
-    kept = quality_rules(docs).where("kept")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    kept = quality_rules(docs.select("doc_id", "text", "source", others)).where("kept").select("text", "others.*")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
