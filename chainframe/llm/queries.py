@@ -65,7 +65,7 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of every document, whether the quality rules keep it, and its text without boilerplate lines."""
-    out = quality_rules(table(spark, root, "documents"))
+    out = quality_rules(table(spark, root, "documents").select("doc_id", "text", "source"))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                       "kept", "n_removed_words", "lines_removed", "text")
 
