@@ -1,6 +1,7 @@
 """Benchmark decontamination by greedy string tiling over shared-token seeds."""
 
 
+import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,33 +22,33 @@ def tokens(text: str | None) -> np.ndarray:
     return word_hashes([w.encode("utf-8", "replace") for w in _WORD.findall((text or "").lower())])
 
 
-def greedy_tiles(item: np.ndarray, doc: np.ndarray, pairs: list[tuple[int, int]], min_match: int) -> list[int]:
-    """Lengths of the non-overlapping tiles of ``item`` found in ``doc``, longest first.
+def greedy_tiles(pairs: list[tuple[int, int]], min_match: int) -> list[int]:
+    """Lengths of the non-overlapping tiles that an item and a text share, longest first.
 
-    ``pairs`` are the places where ``min_match`` tokens agree.  Every round
-    grows the pairs that are still free to their longest match over unmarked
-    tokens, then marks the longest matches that do not touch each other.
+    ``pairs`` are the places (in the item, in the text) where ``min_match``
+    tokens agree; neighbours on a diagonal form one match.  The longest match
+    is marked first, the earliest one on ties.  Of a match that marked tokens
+    cut, the free parts of at least ``min_match`` tokens wait for their turn.
     """
-    free_item, free_doc, tiles = [True] * len(item), bytearray(b"\1") * len(doc), []
-    a, b = item.tolist(), doc
-    while pairs:
-        matches, reach = [], {}
-        for i, j in pairs:
-            if reach.get(j - i, -1) > i:
-                continue
-            n = 0
-            while i + n < len(a) and j + n < len(b) and free_item[i + n] and free_doc[j + n] and a[i + n] == b[j + n]:
-                n += 1
-            if n >= min_match:
-                matches.append((-n, i, j))
-                reach[j - i] = i + n - min_match + 1
-        for n, i, j in sorted(matches):
-            if all(free_item[i:i - n]) and all(free_doc[j:j - n]):
-                free_item[i:i - n] = [False] * -n
-                free_doc[j:j - n] = bytes(-n)
-                tiles.append(-n)
-        pairs = [(i, j) for i, j in pairs
-                 if all(free_item[i:i + min_match]) and all(free_doc[j:j + min_match])] if matches else []
+    at = np.array(pairs)
+    at = at[np.lexsort((at[:, 0], at[:, 1] - at[:, 0]))]
+    first = np.flatnonzero(np.append(True, (np.diff(at, axis=0) != 1).any(axis=1)))
+    lengths = np.diff(np.append(first, len(at))) + min_match - 1
+    waiting = [(-n, i, j) for n, (i, j) in zip(lengths.tolist(), at[first].tolist())]
+    heapq.heapify(waiting)
+    in_item, in_doc = (np.zeros(size + min_match, dtype=bool) for size in at.max(axis=0))
+    tiles = []
+    while waiting:
+        n, i, j = heapq.heappop(waiting)
+        marked = in_item[i:i - n] | in_doc[j:j - n]
+        if not marked.any():
+            in_item[i:i - n] = in_doc[j:j - n] = True
+            tiles.append(-n)
+            continue
+        edges = np.flatnonzero(np.diff(np.concatenate(([True], marked, [True])))).tolist()
+        for start, end in zip(edges[::2], edges[1::2]):
+            if end - start >= min_match:
+                heapq.heappush(waiting, (start - end, i + start, j + start))
     return tiles
 
 
@@ -75,7 +76,7 @@ def _matcher(items: list[tuple[int, str]], min_match: int, min_coverage: float):
         for k, places in pairs.items():
             if len({i + d for i, _ in places for d in range(sizes[k])}) < min_coverage * len(tests[k]):
                 continue
-            tiles = greedy_tiles(tests[k], doc, sorted(places), sizes[k])
+            tiles = greedy_tiles(places, sizes[k])
             coverage = sum(tiles) / len(tests[k])
             if coverage >= min_coverage:
                 out.append({"item_id": names[k], "coverage": coverage, "tiles": len(tiles), "longest": max(tiles)})
