@@ -45,8 +45,19 @@ def checkpoint_blocks(checkpoint: DataFrame) -> DataFrame:
     return checkpoint.groupBy("network").agg(F.max("checkpoint_block").alias("checkpoint_block"))
 
 
+def blocks_before(checkpoint: DataFrame, start_blocks: DataFrame | None) -> DataFrame:
+    """The last block that a job starting at ``start_blocks(network, start_block)`` leaves out, as ``checkpoint_block``.
+
+    Networks without a row start at block 0.  Without ``start_blocks`` each
+    network starts right after its stored ``checkpoint``.
+    """
+    if start_blocks is None:
+        return checkpoint_blocks(checkpoint)
+    return start_blocks.select("network", (F.col("start_block") - 1).alias("checkpoint_block"))
+
+
 def deltas_after(deltas: DataFrame, cut: DataFrame) -> DataFrame:
-    """Deltas after each network's ``checkpoint_block``; all of a network that has none.
+    """Deltas, or other rows with a block number, after each network's ``checkpoint_block``; all of a network that has none.
 
     ``cut`` holds one row per network and is broadcast: a shuffle on the
     network alone would send a busy chain to one task.

@@ -32,10 +32,9 @@ def missing_required(blocks: DataFrame) -> DataFrame:
     return blocks.select("*", reason.alias("missing")).where(F.col("missing").isNotNull())
 
 
-def block_entities(blocks: DataFrame, start_block: int = 0) -> DataFrame:
+def block_entities(blocks: DataFrame) -> DataFrame:
     """The block table: one validated row per block, id = hash, header fields kept with nulls."""
-    df = blocks.where(F.col("number") >= F.lit(start_block)) if start_block else blocks
-    uniq = unique_blocks(df, REQUIRED)
+    uniq = unique_blocks(blocks, REQUIRED)
     return uniq.select(F.col("hash").alias("id"), "network", "number", "timestamp", *HEADER_FIELDS)
 
 
@@ -153,12 +152,6 @@ def reorg_candidates(announced: DataFrame) -> DataFrame:
         "network", "number", *[F.col(f"{side}.{f}").alias(f"{side}_{f}") for side in ("first", "other") for f in fields])
 
 
-def block_by_hash(block_table: DataFrame, block_hash: bytes, columns: list[str] | None = None) -> DataFrame:
-    """Point lookup of one block by hash, with a field selection."""
-    df = block_table.where(F.col("id") == F.lit(bytearray(block_hash)))
-    return df.select(*columns) if columns else df
-
-
 def blocks_by_number(block_time_table: DataFrame, lo: int, hi: int) -> DataFrame:
     """Blocks with ``lo <= number <= hi``."""
     return block_time_table.where(F.col("number").between(F.lit(lo), F.lit(hi)))

@@ -149,7 +149,6 @@ def cumulative_last(col: str, dims: list[str], order: str = "timestamp") -> Colu
     return F.last(col).over(lifetime(dims, order))
 
 
-
 def add_cumulative(rows: DataFrame, partition: list[str], aggs: list[Agg]) -> DataFrame:
     """Lifetime aggregates over this and every earlier bucket of the same partition.
 
@@ -185,16 +184,6 @@ def finish(rows: DataFrame, interval: str, dims: list[str], aggs: list[Agg], kee
     return rows.select(*cols)
 
 
-def time_rollup(series: DataFrame, interval: str, dims: list[str], aggs: list[Agg],
-                heads: DataFrame | None = None, head_keys: list[str] | None = None,
-                seconds: str = "seconds", order: str = "id", cumulative_by: list[str] | None = None) -> DataFrame:
-    """One interval of a rollup straight from rows; closed buckets only when ``heads`` is given."""
-    duration = INTERVALS[interval]
-    rows = keep_closed(bucket_rows(series, duration, dims, aggs, seconds, order), duration, heads, head_keys or [])
-    rows = add_cumulative(rows, cumulative_by or dims, aggs)
-    return finish(rows, interval, dims, aggs)
-
-
 def rollup_intervals(series: DataFrame, dims: list[str], aggs: list[Agg],
                      heads: DataFrame | None = None, head_keys: list[str] | None = None,
                      seconds: str = "seconds", order: str = "id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainframe.operators import blocks as bk
-from chainframe.operators import forks, quality
+from chainframe.operators import forks, quality, reorgs
 from chainframe.operators.rollup import add_cumulative, bucket_rows, finish, keep_closed, merge_buckets
 from chainframe.schemas import INTERVALS
 from chainframe.session import work_dir
@@ -25,14 +25,15 @@ def _tables(spark: SparkSession, root: str) -> ChainTables:
 # ---- block index -------------------------------------------------------------
 
 def index_blocks(spark: SparkSession, blocks: DataFrame, out: str, start_block: int = 0) -> dict[str, str]:
-    """Append new blocks to the stored block and block-time tables; report incomplete headers.
+    """Append new blocks from ``start_block`` on to the stored block and block-time tables; report incomplete headers.
 
     Keys already stored are left alone, so rerunning over the same or a
     repeated input adds nothing.
     """
     paths = {n: os.path.join(out, n) for n in ("block", "block_time", "block_rejects")}
+    blocks = blocks.where(F.col("number").isNull() | (F.col("number") >= start_block))
     write_table(bk.missing_required(blocks), paths["block_rejects"], mode="append")
-    append_immutable(spark, bk.block_entities(blocks, start_block), paths["block"], ["network", "number"])
+    append_immutable(spark, bk.block_entities(blocks), paths["block"], ["network", "number"])
     append_immutable(spark, bk.block_times(blocks), paths["block_time"], ["network", "number"])
     return paths
 
@@ -254,6 +255,14 @@ def canonical_chain(spark: SparkSession, root: str, out: str | None = None) -> D
     return spark.read.schema(chain.schema).parquet(os.path.join(out, "header")).select(*chain.columns)
 
 
+def reorg_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every reorganisation of the chain tip as it was heard, with the blocks it undid; stored under ``out``."""
+    out = out or work_dir(spark, "reorg_history")
+    history = reorgs.reorg_history(_tables(spark, root).chain_heads, os.path.join(out, "steps"))
+    write_table(history, os.path.join(out, "reorg"))
+    return spark.read.schema(history.schema).parquet(os.path.join(out, "reorg"))
+
+
 def block_interval_stats(spark: SparkSession, root: str) -> DataFrame:
     return bk.block_interval_stats(bk.block_entities(_tables(spark, root).chain_blocks))
 

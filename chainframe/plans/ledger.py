@@ -100,8 +100,7 @@ def balances_from_start_block(spark: SparkSession, root: str, start_blocks: Data
     its stored checkpoint, which shows what changed since.
     """
     t = _tables(spark, root)
-    cut = (balances.checkpoint_blocks(t.balance_checkpoint) if start_blocks is None else
-           start_blocks.select("network", (F.col("start_block") - 1).alias("checkpoint_block")))
+    cut = balances.blocks_before(t.balance_checkpoint, start_blocks)
     return balances.wallet_balances(balances.deltas_after(deltas_of(t), cut))
 
 

@@ -264,6 +264,16 @@ FROM deltas d LEFT JOIN cut ON cut.network = d.network
 WHERE d.block_number > coalesce(cut.c, -1) GROUP BY d.network, d.token, d.account
 """
 
+ENTITY_FEED_SQL = TRANSFERS_CTE + """
+, cut AS (SELECT network, max(checkpoint_block) AS c FROM balance_checkpoint GROUP BY network),
+entities AS (
+    SELECT network, 'Token' AS entity, '0x' || lower(hex(address)) AS id, address AS token, min(block_number) AS block_number
+    FROM candidates GROUP BY network, address
+    UNION ALL SELECT network, 'Transfer', CAST(id AS VARCHAR), token, block_number FROM transfers
+)
+SELECT e.* FROM entities e LEFT JOIN cut ON cut.network = e.network WHERE e.block_number > coalesce(cut.c, -1)
+"""
+
 REORG_CANDIDATES_SQL = """
 WITH headers AS (SELECT DISTINCT ON (network, hash) * FROM chain_heads),
 r AS (SELECT *, row_number() OVER (PARTITION BY network, number ORDER BY seen_at, hash) AS n FROM headers)
@@ -747,6 +757,7 @@ BY_QUERY = {
     "token_balance_changes": TOKEN_BALANCE_CHANGES_SQL,
     "balances_from_start_block": BALANCES_FROM_START_BLOCK_SQL,
     "reorg_candidates": REORG_CANDIDATES_SQL,
+    "stream_entity_feed": ENTITY_FEED_SQL,
     "blocks_by_hash": BLOCKS_BY_HASH_SQL,
     "blocks_in_number_range": BLOCKS_IN_NUMBER_RANGE_SQL,
     "blocks_in_time_range": BLOCKS_IN_TIME_RANGE_SQL,

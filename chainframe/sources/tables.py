@@ -39,11 +39,6 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.option("basePath", head).parquet(f"{head}/{tail[:-1]}[{tail[-1]}]")
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one raw table as a file stream, in file arrival order."""
-    return stream_source(spark, table_path(root, name), TABLES[name], max_files_per_trigger)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,18 +46,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def scan_blocks(spark: SparkSession, path: str, start_block: int = 0) -> DataFrame:
-    """Every delivered header from ``start_block`` on (inclusive)."""
-    df = spark.read.schema(TABLES["chain_blocks"]).parquet(path)
-    return df.where(F.col("number") >= F.lit(start_block)) if start_block else df
-
-
-def scan_logs(spark: SparkSession, path: str, start_block: int = 0) -> DataFrame:
-    """Every delivered log from ``start_block`` on; the block filter reaches the scan."""
-    df = spark.read.schema(TABLES["chain_logs"]).parquet(path)
-    return df.where(F.col("block_number") >= F.lit(start_block)) if start_block else df
-
-
 def select_network(df: DataFrame, network: str, column: str = "network") -> DataFrame:
     """Rows of one network; an unknown network is an error, not an empty result."""
     picked = df.where(F.col(column) == F.lit(network))
@@ -83,12 +66,6 @@ def topic_of(event_topics: DataFrame, signature: str = TRANSFER_SIGNATURE) -> by
     return bytes(rows[0][0])
 
 
-def network_heads(blocks: DataFrame) -> DataFrame:
-    """Latest block time per network: buckets ending at or before it are closed."""
-    return blocks.where(F.col("timestamp").isNotNull()).groupBy("network").agg(
-        F.max("timestamp").alias("head_time"))
-
-
 @dataclass
 class ChainTables:
     """Lazy handles on the raw tables under one root folder."""

@@ -7,7 +7,7 @@ repeated rows, repeated keys).
 
 import pytest
 
-from chainframe.plans import blocks, events, ledger, reference_sql, transfers
+from chainframe.plans import blocks, events, ledger, reference_sql, streams, transfers
 from tests.compare import diff_rows, duck_connection, duck_rows, spark_rows
 
 QUERIES = {
@@ -70,6 +70,7 @@ QUERIES = {
     "open_token_lots": ledger.open_token_lots,
     "token_swaps": ledger.token_swaps,
     "holder_concentration": ledger.holder_concentration,
+    "stream_entity_feed": streams.stream_entity_feed,
 }
 
 

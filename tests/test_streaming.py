@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chainframe.plans import blocks, ledger, streams, transfers
 from chainframe.operators import quality
+from chainframe.operators.balances import blocks_before
 from chainframe.operators.transfers import TRANSFER_COLUMNS
 from chainframe.plans.transfers import run_transfer_index
 from chainframe.schemas import CHAIN_BLOCKS, CHAIN_LOGS
@@ -156,6 +157,29 @@ def test_balance_streams_resume_over_a_growing_feed(spark, odd_root, feed, run_d
     same(accounts, transfers.accounts_first_seen(spark, odd_root))
 
 
+def test_entity_feed_resumes_and_starts_at_a_block(spark, run_dir):
+    """Six made-up transfers and three tokens arrive in two parts; each is fed once, from its network's start block on."""
+    sent = [("n1", 10, b"a", 4), ("n1", 11, b"a", 5), ("n1", 12, b"b", 6), ("n2", 10, b"a", 1), ("n1", 13, b"b", 5), ("n1", 9, b"a", 2)]
+    seen = [("n1", b"a", 2), ("n1", b"b", 5), ("n2", b"a", 1)]
+    cut = blocks_before(None, spark.createDataFrame([("n1", 5)], "network string, start_block long"))
+    for part in (slice(0, 2), slice(2, None)):
+        spark.createDataFrame(sent[part], "network string, id long, token binary, block_number long").write.mode("append").parquet(f"{run_dir}/transfer")
+        spark.createDataFrame(seen[part], "network string, token binary, first_block long").write.mode("append").parquet(f"{run_dir}/token")
+        for _ in range(2):
+            fed = sl.stream_entity_feed(spark, f"{run_dir}/transfer", f"{run_dir}/token", cut, run_dir, max_files_per_trigger=1)
+    assert sorted((r.network, r.entity, r.id, r.block_number) for r in fed.collect()) == [
+        ("n1", "Token", "0x62", 5), ("n1", "Transfer", "11", 5), ("n1", "Transfer", "12", 6), ("n1", "Transfer", "13", 5),
+        ("n2", "Token", "0x61", 1), ("n2", "Transfer", "10", 1)]
+
+
+def test_block_index_from_a_start_block(spark, odd_root, run_dir):
+    headers = spark.read.schema(CHAIN_BLOCKS).parquet(f"{odd_root}/chain_blocks.parquet")
+    start = headers.agg(F.percentile_approx("number", 0.5)).first()[0]
+    for path in blocks.index_blocks(spark, headers, run_dir, start).values():
+        assert spark.read.parquet(path).where(F.col("number") < start).isEmpty()
+    assert spark.read.parquet(f"{run_dir}/block_time").count() == headers.where(F.col("number") >= start).select("network", "number").distinct().count()
+
+
 def test_networks_named_like_numbers_stay_text(spark, run_dir):
     table = VersionedTable(spark, f"{run_dir}/t", ["network"], partition_by=["network"])
     table.write(spark.createDataFrame([("1", 1), ("01", 2)], "network string, n int"), 0)
