@@ -670,6 +670,20 @@ FROM headers h LEFT JOIN chain c ON c.network = h.network AND c.hash = h.hash
 LEFT JOIN met m ON m.network = h.network AND m.hash = h.hash
 """
 
+REORG_SAFE_BALANCES_SQL = TRANSFERS_CTE + f"""
+, chain AS (SELECT * FROM ({CANONICAL_CHAIN_SQL}) WHERE canonical),
+standing AS (
+    SELECT t.* FROM transfers t LEFT JOIN chain c ON c.network = t.network AND c.number = t.block_number
+    WHERE c.hash IS NULL OR c.hash = t.block_hash
+), changes AS (
+    SELECT network, token, from_address AS address, -value AS delta, block_number FROM standing
+    UNION ALL SELECT network, token, to_address, value, block_number FROM standing
+)
+SELECT network, token || address AS id, token, address,
+       CAST(sum(delta) AS DECIMAL(38,0)) AS balance, max(block_number) AS last_updated_block
+FROM changes GROUP BY network, token, address
+"""
+
 OPEN_TOKEN_LOTS_SQL = TRANSFERS_CTE + """
 , moved AS (SELECT * FROM transfers WHERE value > 0 AND from_address <> to_address),
 sent AS (SELECT network, token, from_address AS address, sum(value) AS sent FROM moved GROUP BY ALL),
