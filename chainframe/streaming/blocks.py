@@ -18,8 +18,7 @@ from chainframe.operators import blocks as bk
 from chainframe.operators import quality
 from chainframe.schemas import INTERVALS
 from chainframe.sources.store import VersionedTable
-from chainframe.streaming.buckets import (advance_heads, closing_rows, continue_cumulative, merge_state,
-                                          partial_buckets, state_key)
+from chainframe.streaming.buckets import advance_heads, closing_rows, continue_cumulative, merge_state, state_key
 from chainframe.streaming.runner import chain_feed, new_keys, run_stream, split_feed
 
 BLOCK_KEY = ["network", "number"]
@@ -124,7 +123,7 @@ def rollup_headers(t: RollupTables, headers: DataFrame, version: int, strict: bo
     new = new_keys(rows, t.series, version)
     new = t.series.write(new, version)
     old_heads, now_heads = advance_heads(t.heads, bk.heads(headers), version)
-    merged = merge_state(t.state, partial_buckets(new, dims, aggs), dims, aggs, version)
+    merged = merge_state(t.state, new, dims, aggs, version)
     closed = closing_rows(t.state, merged, old_heads, now_heads, dims, version)
     public = closed.select("network", "interval", "_bucket", *dims, *[a.name for a in aggs])
     guard = constraint_guard(t, advance_starts(t, headers, version), version, strict)

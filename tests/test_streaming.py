@@ -3,14 +3,17 @@ boundaries, across a stop and restart, with repeated deliveries across batches
 and with a replayed batch."""
 
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from chainframe.plans import blocks, ledger, streams, transfers
 from chainframe.operators import quality
 from chainframe.operators.balances import blocks_before
+from chainframe.operators.rollup import Agg
 from chainframe.operators.transfers import TRANSFER_COLUMNS
 from chainframe.plans.transfers import run_transfer_index
 from chainframe.schemas import CHAIN_BLOCKS, CHAIN_LOGS
@@ -18,6 +21,7 @@ from chainframe.sources.store import VersionedTable
 from chainframe.streaming import blocks as sb
 from chainframe.streaming import ledger as sl
 from chainframe.streaming import transfers as st
+from chainframe.streaming.buckets import merge_state, state_key
 from tests.compare import dense_headers, diff_rows, spark_rows
 
 
@@ -199,3 +203,20 @@ def test_a_batch_reads_only_the_block_ranges_it_touches(spark, run_dir):
     plan = near._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "block_range" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert set(table.read().columns) == {"network", "number"}
+
+
+def test_bucket_state_merges_new_rows_with_stored_buckets(spark, tmp_path):
+    """Only the buckets with new rows are stored again, with what they held before."""
+    state = VersionedTable(spark, f"{tmp_path}/state", state_key(["token"]), partition_by=["bucket_day"],
+                           partition_type=LongType())
+    aggs = [Agg("count", "count"), Agg("total", "sum", "value"), Agg("last", "last", "value")]
+
+    def merged(rows, version):
+        series = spark.createDataFrame(rows, "network string, token string, value decimal(38,0), id long, seconds long")
+        out = merge_state(state, series, ["token"], aggs, version)
+        return sorted((r.interval, r._bucket, r.count_, int(r.total), int(r.last))
+                      for r in out.withColumnRenamed("count", "count_").collect())
+
+    first = [("n", "t", Decimal(5), 1, 10), ("n", "t", Decimal(7), 2, 3700)]
+    assert merged(first, 0) == [("day", 0, 2, 12, 7), ("hour", 0, 1, 5, 5), ("hour", 3600, 1, 7, 7)]
+    assert merged([("n", "t", Decimal(1), 3, 3800)], 1) == [("day", 0, 3, 13, 1), ("hour", 3600, 2, 8, 1)]
